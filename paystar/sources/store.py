@@ -1,0 +1,155 @@
+"""Publishing tables so that readers see a whole version or the previous one.
+
+Plain Parquet folders have no atomic replace: an overwrite deletes files
+before the new ones exist.  The store therefore never overwrites.  Each write
+goes to a new version folder, and a table (or a partition of it) switches to
+the new version only when a one-file commit record is appended to the
+store's commit log, after all data files are complete.  A job stopped
+part-way leaves an unreferenced folder and the previous version stays
+current; a rerun writes a fresh version.  Several tables can switch in one
+commit record, so a set of marts changes all at once.
+
+Layout below the store root::
+
+    <table>/v=<version>/part-*.parquet                      whole-table versions
+    <table>/<col>=<value>/.../v=<version>/part-*.parquet    per-partition versions
+    _commits/part-*.parquet                                  commit log
+
+Partitioned tables keep one version per partition: replacing a few
+partitions writes only those, and every other partition keeps its files.
+Older versions are left in place for readers that are still using them;
+removing them is a storage-retention decision for the operator.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("fragment", T.StringType()),
+    T.StructField("version", T.StringType()),
+    T.StructField("reset", T.BooleanType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def new_version() -> str:
+    """A version name that sorts in creation order and never repeats."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+class TableStore:
+    """Versioned Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- paths and log ---------------------------------------------------------
+
+    def _table_dir(self, table: str) -> str:
+        return f"{self.root}/{table}"
+
+    def _log_dir(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _commit(self, rows: list[tuple[str, str, str, bool]]) -> None:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        records = [(t, f, v, r, now) for t, f, v, r in rows]
+        (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(self._log_dir()))
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_dir())
+        except Exception:
+            return None
+
+    def _current(self, table: str) -> list[tuple[str, str]]:
+        """(fragment, version) of the current version of every partition."""
+        log = self._log()
+        if log is None:
+            return []
+        entries = log.where(F.col("table_name") == table).select("fragment", "version", "reset").collect()
+        resets = [e.version for e in entries if e.reset]
+        floor = max(resets) if resets else ""
+        latest: dict[str, str] = {}
+        for e in entries:
+            if e.version >= floor and e.version > latest.get(e.fragment, ""):
+                latest[e.fragment] = e.version
+        return sorted(latest.items())
+
+    def tables(self) -> list[str]:
+        log = self._log()
+        if log is None:
+            return []
+        return sorted(r.table_name for r in log.select("table_name").distinct().collect())
+
+    def exists(self, table: str) -> bool:
+        return bool(self._current(table))
+
+    # -- writing -----------------------------------------------------------------
+
+    def publish(self, tables: dict[str, DataFrame]) -> str:
+        """Replace each table whole; all of them switch in one commit record."""
+        version = new_version()
+        for table, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self._table_dir(table)}/v={version}")
+        self._commit([(table, "", version, True) for table in tables])
+        return version
+
+    def publish_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
+                            replace_all: bool = False) -> list[str]:
+        """Write ``df`` by ``partition_by`` and make its partitions current.
+
+        With ``replace_all`` the written partitions become the whole table
+        (partitions absent from ``df`` disappear); otherwise only the
+        partitions present in ``df`` are replaced and all others keep their
+        files.  Returns the partition folders that were replaced.
+        """
+        version = new_version()
+        stamped = df.withColumn("v", F.lit(version))
+        stamped.write.mode("append").partitionBy(*partition_by, "v").parquet(self._table_dir(table))
+        fragments = self._fragments(df, partition_by)
+        rows = [(table, fragment, version, False) for fragment in fragments]
+        if replace_all:
+            rows.append((table, "", version, True))
+        self._commit(rows)
+        return fragments
+
+    @staticmethod
+    def _fragments(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
+        """Partition folder names present in ``df``; one row per partition
+        reaches the driver, a set bounded by the partitioning scheme."""
+        parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(DEFAULT_PARTITION)))
+                 for c in partition_by]
+        names = df.select(F.concat_ws("/", *parts).alias("fragment")).distinct().collect()
+        return sorted(r.fragment for r in names)
+
+    # -- reading -----------------------------------------------------------------
+
+    def read(self, table: str) -> DataFrame:
+        """The current version of ``table``."""
+        current = self._current(table)
+        if not current:
+            raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
+        base = self._table_dir(table)
+        whole = [v for f, v in current if f == ""]
+        if whole and all(f == "" for f, _ in current):
+            return self.spark.read.parquet(f"{base}/v={whole[0]}")
+        paths = [f"{base}/{f}/v={v}" for f, v in current if f]
+        return self.spark.read.option("basePath", base).parquet(*paths).drop("v")
+
+    def current_fragments(self, table: str) -> dict[str, str]:
+        """Partition folder -> current version."""
+        return {f: v for f, v in self._current(table) if f}
