@@ -100,16 +100,41 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------------
 
-    def publish(self, tables: dict[str, DataFrame]) -> str:
-        """Replace each table whole; all of them switch in one commit record."""
-        version = new_version()
+    def stage(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
+        """Write whole-table versions without making them current."""
+        version = version or new_version()
         for table, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self._table_dir(table)}/v={version}")
-        self._commit([(table, "", version, True) for table in tables])
         return version
 
+    def read_version(self, table: str, version: str) -> DataFrame:
+        """A whole-table version, committed or only staged."""
+        return self.spark.read.parquet(f"{self._table_dir(table)}/v={version}")
+
+    def commit(self, version: str, tables: list[str], markers: dict[str, list[str]] | None = None) -> None:
+        """Make staged whole-table versions current, in one commit record;
+        ``markers`` adds named entries (for example applied batch ids)."""
+        rows = [(table, "", version, True) for table in tables]
+        for name, values in (markers or {}).items():
+            rows.extend((name, value, version, False) for value in values)
+        self._commit(rows)
+
+    def publish(self, tables: dict[str, DataFrame]) -> str:
+        """Replace each table whole; all of them switch in one commit record."""
+        version = self.stage(tables)
+        self.commit(version, list(tables))
+        return version
+
+    def stage_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
+                          version: str | None = None) -> tuple[str, list[str]]:
+        """Write ``df`` as new versions of its partitions without making them current."""
+        version = version or new_version()
+        stamped = df.withColumn("v", F.lit(version))
+        stamped.write.mode("append").partitionBy(*partition_by, "v").parquet(self._table_dir(table))
+        return version, self._fragments(df, partition_by)
+
     def publish_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
-                            replace_all: bool = False) -> list[str]:
+                            replace_all: bool = False, markers: dict[str, list[str]] | None = None) -> list[str]:
         """Write ``df`` by ``partition_by`` and make its partitions current.
 
         With ``replace_all`` the written partitions become the whole table
@@ -117,16 +142,22 @@ class TableStore:
         partitions present in ``df`` are replaced and all others keep their
         files.  Returns the partition folders that were replaced.
         """
-        version = new_version()
-        stamped = df.withColumn("v", F.lit(version))
-        stamped.write.mode("append").partitionBy(*partition_by, "v").parquet(self._table_dir(table))
-        fragments = self._fragments(df, partition_by)
+        version, fragments = self.stage_partitioned(table, df, partition_by)
         rows = [(table, fragment, version, False) for fragment in fragments]
         if replace_all:
             rows.append((table, "", version, True))
+        for name, values in (markers or {}).items():
+            rows.extend((name, value, version, False) for value in values)
         self._commit(rows)
         return fragments
 
+    def markers(self, name: str) -> set[str]:
+        """Entries recorded under ``name`` by earlier commits."""
+        log = self._log()
+        if log is None:
+            return set()
+        return {r.fragment for r in log.where(F.col("table_name") == name).select("fragment").collect()}
+
     @staticmethod
     def _fragments(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
         """Partition folder names present in ``df``; one row per partition
