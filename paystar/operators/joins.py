@@ -1,11 +1,12 @@
 """Joining the fact to its dimensions.
 
-Size policy: only the calendar and the scheme rate card have a fixed size (731
-days, 5 schemes), so only they carry a broadcast hint.  Merchants, banks,
-customers and cards grow with the business; for them the planner's size check
-(``spark.sql.autoBroadcastJoinThreshold``) and adaptive execution decide at run
-time between a broadcast and a shuffled join, and adaptive skew handling splits
-the partition of a hot key.  Where a query only needs totals, the fact is first
+Size policy: no dimension carries an unconditional broadcast hint.  The
+planner compares each side's estimated size with
+``spark.sql.autoBroadcastJoinThreshold`` and adaptive execution checks it
+again with the measured size of the finished stage; a side within the limit is
+broadcast (the calendar, the scheme rate card, sets of orphan keys), anything
+larger falls back to a shuffled sort-merge join, and adaptive skew handling
+splits the partition of a hot key.  Where a query only needs totals, the fact is first
 aggregated by the dimension key, so the join sees one row per key rather than
 one per transaction, and a merchant holding a large share of the rows is
 collapsed by the map-side partial aggregation.
@@ -19,22 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded(dim: DataFrame) -> DataFrame:
-    """Mark a dimension of fixed, known size (calendar, rate card) for broadcast."""
-    return F.broadcast(dim)
-
-
 def attach(left: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
-           how: str = "left", broadcast: bool = False) -> DataFrame:
+           how: str = "left") -> DataFrame:
     """Add ``columns`` of ``dim`` to ``left`` through ``key``.
 
     ``how="left"`` keeps rows whose key is NULL or unmatched (the attributes are
     then NULL); ``how="inner"`` drops them.  ``dim`` must hold one row per key.
     """
-    side = dim.select(key, *columns)
-    if broadcast:
-        side = bounded(side)
-    return left.join(side, on=key, how=how)
+    return left.join(dim.select(key, *columns), on=key, how=how)
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -42,10 +35,9 @@ def restrict_to(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> Data
     return df.join(keys, on=on, how="left_semi")
 
 
-def matched(df: DataFrame, dim: DataFrame, key: str, broadcast: bool = False) -> DataFrame:
+def matched(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` finds a row of ``dim``."""
-    keys = dim.select(key)
-    return restrict_to(df, bounded(keys) if broadcast else keys, key)
+    return restrict_to(df, dim.select(key), key)
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str,

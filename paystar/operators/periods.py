@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from paystar.functions.calendar import month_index, quarter_index, same_day_last_year
 from paystar.functions.money import row_net_revenue
-from paystar.operators.joins import bounded
 
 GRAINS = ("day", "month", "quarter", "year")
 
@@ -56,7 +55,7 @@ def period_totals(fact: DataFrame, dates: DataFrame, grain: str, by: Sequence[st
     value = row_net_revenue() if value is None else value
     per_day = (fact.where(F.col("date_key").isNotNull())
                .groupBy(*by, "date_key").agg(F.sum(value).alias("_v")))
-    days = bounded(calendar_days(dates))
+    days = calendar_days(dates)
     per_day = per_day.join(days, "date_key", "inner")
     return (per_day.groupBy(*by, _period_index(grain).alias("period_index"))
             .agg(F.sum("_v").cast("decimal(22,2)").alias(name)))
@@ -78,7 +77,7 @@ def on_calendar(totals: DataFrame, dates: DataFrame, grain: str, groups: DataFra
         first = periods.agg(F.min("period_index")).scalar()
         last = periods.agg(F.max("period_index")).scalar()
         spans = groups.select(*by).distinct().select(*by, F.explode(F.sequence(first, last)).alias("period_index"))
-        grid = spans.join(bounded(periods), "period_index", "inner")
+        grid = spans.join(periods, "period_index", "inner")
     return grid.join(totals, [*by, "period_index"], "left").select(*grid.columns, name)
 
 

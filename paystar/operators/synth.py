@@ -115,7 +115,7 @@ def synthesize_transactions(customers: DataFrame, cards: DataFrame, merchants: D
     fx = F.when(uniform(seed, "fx", tid) < 0.30,
                 F.lit(Decimal("0.95")) + (uniform(seed, "fx_rate", tid) * 0.9).cast("decimal(10,4)"))
     rows = rows.withColumn("transaction_amount", amount).join(
-        F.broadcast(schemes.select("scheme_key", "interchange_rate")), "scheme_key")
+        schemes.select("scheme_key", "interchange_rate"), "scheme_key")
     return rows.select(
         "transaction_id", "customer_key", "card_key", "merchant_key", "bank_key", "scheme_key", "date_key",
         "transaction_amount",

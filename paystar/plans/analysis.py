@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paystar.functions.calendar import month_index
 from paystar.functions.money import percent, percent_of_money, rounded_quotient
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, bounded
+from paystar.operators.joins import attach
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_of_money_sql, percent_sql
 from paystar.sources.tables import read_star
 
@@ -59,7 +59,7 @@ def _monthly_sums(fact: DataFrame, dates: DataFrame) -> DataFrame:
     per_day = (fact.where(F.col("date_key").isNotNull()).groupBy("date_key")
                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("transaction_amount").alias("_amount"),
                     *money_sums()))
-    per_day = attach(per_day, dates, "date_key", ["year", "month"], how="inner", broadcast=True)
+    per_day = attach(per_day, dates, "date_key", ["year", "month"], how="inner")
     return (per_day.groupBy("year", "month")
             .agg(F.sum("_rows").alias("rows"),
                  F.sum("_amount").cast("decimal(20,2)").alias("amount"),
@@ -89,7 +89,7 @@ def fraud_rate_by_scheme(fact: DataFrame, schemes: DataFrame) -> DataFrame:
     """
     per_key = (fact.where(F.col("scheme_key").isNotNull()).groupBy("scheme_key")
                .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("fraud_loss") > 0).alias("_fraud")))
-    per_key = attach(per_key, schemes, "scheme_key", ["scheme_name"], how="inner", broadcast=True)
+    per_key = attach(per_key, schemes, "scheme_key", ["scheme_name"], how="inner")
     per_name = (per_key.groupBy("scheme_name")
                 .agg(F.sum("_rows").alias("total_transactions"),
                      F.sum("_fraud").alias("total_fraudulent_transactions")))

@@ -84,7 +84,7 @@ def merchant_name_collisions(merchants: DataFrame) -> DataFrame:
 
 def fee_recompute_audit(fact: DataFrame, schemes: DataFrame) -> DataFrame:
     """Current transactions whose stored fees differ from the rate card's."""
-    priced = attach(fact, schemes, "scheme_key", ["interchange_rate"], how="inner", broadcast=True)
+    priced = attach(fact, schemes, "scheme_key", ["interchange_rate"], how="inner")
     priced = priced.select(
         "transaction_id", "interchange_fee",
         expected_interchange_fee(F.col("transaction_amount"), F.col("interchange_rate")).alias(
@@ -212,7 +212,7 @@ def validate_transactions(star: Star) -> DataFrame:
     for fk, dim in FOREIGN_KEYS.items():
         missing = orphan_keys(fact, star.table(dim), fk).withColumn(f"_orphan_{fk}", F.lit(True))
         fact = fact.join(missing, fk, "left")
-    fact = attach(fact, star.schemes, "scheme_key", ["interchange_rate"], broadcast=True)
+    fact = attach(fact, star.schemes, "scheme_key", ["interchange_rate"])
     null_key = reduce(lambda a, b: a | b, [F.col(fk).isNull() for fk in FOREIGN_KEYS])
     orphan = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_orphan_{fk}"), F.lit(False)) for fk in FOREIGN_KEYS])
     fee_mismatch = F.col("interchange_rate").isNotNull() & (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paystar.functions.calendar import year_month_label
 from paystar.functions.money import is_fraud, percent, row_net_revenue
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, bounded, distinct_rows
+from paystar.operators.joins import attach, distinct_rows
 from paystar.plans import staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_sql
 from paystar.sources.tables import Star, read_star
@@ -91,10 +91,9 @@ def transactions_enriched(star: Star) -> DataFrame:
     out = attach(out, star.cards, "card_key", ["card_type"])
     out = attach(out, star.merchants, "merchant_key", ["merchant_name", "business_category"])
     out = attach(out, star.banks, "bank_key", ["bank_name"])
-    out = attach(out, star.schemes, "scheme_key", ["scheme_name"], broadcast=True)
+    out = attach(out, star.schemes, "scheme_key", ["scheme_name"])
     out = attach(out, dates, "date_key", ["transaction_date", "transaction_day", "transaction_month",
-                                          "transaction_quarter", "transaction_year", "is_weekend"],
-                 broadcast=True)
+                                          "transaction_quarter", "transaction_year", "is_weekend"])
     full_name = F.concat_ws("", F.col("first_name"), F.lit(" "), F.col("last_name"))
     return out.select(
         "transaction_id", "transaction_amount", "interchange_fee", "scheme_fee", "fx_rate", "fraud_loss",

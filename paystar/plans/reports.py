@@ -17,7 +17,7 @@ from paystar.functions.measures import (active_cards_count, chargeback_rate, com
                                         net_revenue, partial_measures, total_interchange)
 from paystar.functions.money import money_label, percent, percent_label, percent_of_money, row_net_revenue
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, bounded, distinct_rows, restrict_to
+from paystar.operators.joins import attach, distinct_rows, restrict_to
 from paystar.operators.slicing import ROLES, apply_roles, role_merchants, role_of
 from paystar.plans import marts, staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_of_money_sql, percent_sql, rate_sql
@@ -62,7 +62,7 @@ def revenue_by_category(fact: DataFrame, merchants: DataFrame) -> DataFrame:
 def fraud_by_scheme_region(fact: DataFrame, schemes: DataFrame) -> DataFrame:
     """Fraud rate per scheme display name, so each of the five schemes gets a bar."""
     display = marts.dim_scheme(schemes)
-    per_key = attach(_per_key(fact, "scheme_key"), display, "scheme_key", ["scheme_display_name"], broadcast=True)
+    per_key = attach(_per_key(fact, "scheme_key"), display, "scheme_key", ["scheme_display_name"])
     out = _measures(per_key.groupBy("scheme_display_name"), ["fraud_rate"])
     return out.where(F.col("fraud_rate").isNotNull()).orderBy(F.desc("fraud_rate"))
 
@@ -70,7 +70,7 @@ def fraud_by_scheme_region(fact: DataFrame, schemes: DataFrame) -> DataFrame:
 def chargeback_trend(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Chargeback rate per ``YYYY-MM`` label, oldest first, blank months left out."""
     calendar = marts.dim_date(staging.stg_dates(dates))
-    per_key = attach(_per_key(fact, "date_key"), calendar, "date_key", ["transaction_year_month"], broadcast=True)
+    per_key = attach(_per_key(fact, "date_key"), calendar, "date_key", ["transaction_year_month"])
     out = _measures(per_key.groupBy("transaction_year_month"), ["chargeback_rate"])
     return out.where(F.col("chargeback_rate").isNotNull()).orderBy(F.asc_nulls_last("transaction_year_month"))
 
@@ -90,7 +90,7 @@ def measure_matrix(fact: DataFrame, merchants: DataFrame, dates: DataFrame) -> D
     calendar = marts.dim_date(staging.stg_dates(dates))
     per_key = _per_key(fact, "merchant_key", "date_key")
     per_key = attach(per_key, merchants, "merchant_key", ["business_category"])
-    per_key = attach(per_key, calendar, "date_key", ["transaction_year_month"], broadcast=True)
+    per_key = attach(per_key, calendar, "date_key", ["transaction_year_month"])
     return _measures(per_key.groupBy("business_category", "transaction_year_month"),
                      ["transactions", "net_revenue", "total_interchange", "fraud_rate", "chargeback_rate"])
 
@@ -135,7 +135,7 @@ def role_kpi_board(fact: DataFrame, merchants: DataFrame, cards: DataFrame) -> D
     with_role = per_key.join(merchants.select("merchant_key", role_of(F.col("country")).alias("role")),
                              "merchant_key", "inner").where(F.col("role").isNotNull())
     per_role = _measures(with_role.groupBy("role"), HEADLINE)
-    roles = bounded(spark.createDataFrame([(r,) for r in ROLES], "role string"))
+    roles = spark.createDataFrame([(r,) for r in ROLES], "role string")
     board = everyone.unionByName(roles.join(per_role, "role", "left"))
     return board.withColumn("active_cards", active_cards(cards).scalar())
 
@@ -149,7 +149,7 @@ def role_reconciliation(fact: DataFrame, merchants: DataFrame) -> DataFrame:
     per_key = fact.groupBy("merchant_key").agg(F.sum(row_net_revenue()).alias("_net"))
     nets = (per_key.join(tagged, "merchant_key", "inner").groupBy("role")
             .agg(F.sum("_net").cast("decimal(22,2)").alias("net_revenue")))
-    roles = bounded(spark.createDataFrame([(r,) for r in ROLES] + [(None,)], "role string"))
+    roles = spark.createDataFrame([(r,) for r in ROLES] + [(None,)], "role string")
     joined = (roles.join(counts, roles["role"].eqNullSafe(counts["role"]), "left").drop(counts["role"])
               .join(nets, roles["role"].eqNullSafe(nets["role"]), "left").drop(nets["role"]))
     all_merchants = merchants.agg(F.count(F.lit(1))).scalar()
@@ -167,13 +167,14 @@ def role_reconciliation(fact: DataFrame, merchants: DataFrame) -> DataFrame:
 def slice_measures(fact: DataFrame, cards: DataFrame, dates: DataFrame) -> DataFrame:
     """Headline measures for premium cards on weekend days.
 
-    The weekend slice (a calendar filter) is applied first by a broadcast
-    semi-join; the rows are then reduced per card before meeting the card
-    table, so the card join sees one row per card.  Active cards count only
+    The weekend slice (a calendar filter) is applied first by a semi-join,
+    broadcast when the planner finds the day set small; the rows are then
+    reduced per card before meeting the card table, so the card join sees one
+    row per card.  Active cards count only
     premium cards: the card slice narrows the card measure, the date slice not.
     """
     premium = F.col("card_type") == F.lit("premium")
-    weekend_days = bounded(dates.where(F.col("is_weekend")).select("date_key"))
+    weekend_days = dates.where(F.col("is_weekend")).select("date_key")
     on_weekends = restrict_to(fact, weekend_days, "date_key")
     per_card = restrict_to(_per_key(on_weekends, "card_key"), cards.where(premium).select("card_key"), "card_key")
     out = _measures(per_card, HEADLINE)
@@ -212,9 +213,8 @@ def scheme_monthly_statement(fact: DataFrame, schemes: DataFrame, dates: DataFra
     per_key = (fact.groupBy("scheme_key", "date_key")
                .agg(F.count(F.lit(1)).alias("_rows"), F.sum("transaction_amount").alias("_amount"),
                     F.sum("interchange_fee").alias("_interchange"), F.sum("scheme_fee").alias("_fee")))
-    per_key = attach(per_key, marts.dim_scheme(schemes), "scheme_key", ["scheme_display_name"], how="inner",
-                     broadcast=True)
-    per_key = attach(per_key, dates, "date_key", ["year", "month"], how="inner", broadcast=True)
+    per_key = attach(per_key, marts.dim_scheme(schemes), "scheme_key", ["scheme_display_name"], how="inner")
+    per_key = attach(per_key, dates, "date_key", ["year", "month"], how="inner")
     return (per_key.groupBy("scheme_key", "year", "month", "scheme_display_name")
             .agg(F.sum("_rows").alias("transactions"),
                  F.sum("_amount").cast("decimal(20,2)").alias("total_amount"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, bounded, distinct_rows
+from paystar.operators.joins import attach, distinct_rows
 from paystar.sources.tables import Star, read_star
 
 CATEGORICAL = ["business_category", "merchant_country", "card_type", "card_network", "currency", "card_status",
@@ -36,7 +36,7 @@ def fraud_features(fact: DataFrame, star: Star) -> DataFrame:
     rows = attach(fact, merchants, "merchant_key", ["business_category", "merchant_country"])
     rows = attach(rows, star.cards, "card_key", ["card_type", "card_network", "currency", "card_status"])
     rows = attach(rows, customers, "customer_key", ["is_blocked"])
-    rows = attach(rows, star.dates, "date_key", ["date"], broadcast=True)
+    rows = attach(rows, star.dates, "date_key", ["date"])
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
     return rows.select(
         "transaction_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import bounded, matched
+from paystar.operators.joins import matched
 from paystar.sources.tables import read_star
 
 
@@ -25,7 +25,7 @@ def approx_distinct_cards_per_merchant_month(fact: DataFrame, merchants: DataFra
     collide.  NULL card keys are not cards.
     """
     rows = matched(fact, merchants, "merchant_key")
-    rows = rows.join(bounded(dates.select("date_key", "year", "month")), "date_key", "inner")
+    rows = rows.join(dates.select("date_key", "year", "month"), "date_key", "inner")
     return (rows.groupBy("merchant_key", "year", "month")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_key", lg_config_k)).alias("approx_cards")))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from paystar.functions.calendar import MICROS_PER_DAY
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import bounded
 from paystar.plans import audits
 from paystar.plans import marts as mart_models
 from paystar.plans import staging
@@ -80,7 +79,7 @@ def bi_snapshot_import(spark: SparkSession, location: str, store: TableStore) ->
 def with_transaction_month(fct: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the transaction's calendar ``year`` and ``month`` (NULL when the
     date key is NULL or unknown), the fact mart's partition columns."""
-    calendar = bounded(dates.select("date_key", "year", "month"))
+    calendar = dates.select("date_key", "year", "month")
     return fct.join(calendar, "date_key", "left")
 
 
@@ -186,7 +185,7 @@ def incremental_fact_refresh(spark: SparkSession, location: str, store: TableSto
     name = F.concat(F.lit("year="), F.coalesce(F.col("year").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")),
                     F.lit("/month="), F.coalesce(F.col("month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
     return (counts.withColumn("fragment", name)
-            .join(bounded(frame).withColumn("rewritten", F.lit(True)), "fragment", "left")
+            .join(frame.withColumn("rewritten", F.lit(True)), "fragment", "left")
             .select("year", "month", "transactions", F.coalesce("rewritten", F.lit(False)).alias("rewritten")))
 
 

@@ -48,14 +48,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job state.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when the setting is
-    absent (a local run) does the library choose a fresh folder of its own and
-    record it in the session, so every later job of the session shares it.
+    absent and the session runs in local mode (tests, a laptop) does the
+    library choose a fresh folder of its own and record it in the session, so
+    every later job of the session shares it.  A cluster session without the
+    setting is refused: a folder on one machine would not survive the loss of
+    that machine, and executors elsewhere could not read it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) for cluster runs")
     folder = tempfile.mkdtemp(prefix="paystar-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from paystar.functions.calendar import month_index
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import bounded
 from paystar.schemas import FACT_TRANSACTIONS
 from paystar.session import scratch_path
 from paystar.sources.store import TableStore, new_version
@@ -39,7 +38,7 @@ BATCH_MARKER = "_stream_batches"
 def _prepared(records: DataFrame, dates: DataFrame, bucket_width: int) -> DataFrame:
     """The columns a record contributes, with its month (NULL when its date
     key is NULL or unknown) and its key-range bucket."""
-    calendar = bounded(dates.select("date_key", month_index().alias("month_index")))
+    calendar = dates.select("date_key", month_index().alias("month_index"))
     return records.join(calendar, "date_key", "left").select(
         "transaction_id", "loaded_at", "month_index", "interchange_fee", "scheme_fee", "fraud_loss",
         F.floor(F.col("transaction_id") / bucket_width).cast("bigint").alias("bucket"))

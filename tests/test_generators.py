@@ -26,6 +26,16 @@ def test_dense_keys_do_not_depend_on_ranges(spark, ranges):
     assert got == {3: 1, 5: 2, 7: 3, 40: 4, 41: 5, 999: 6, 1000: 7}
 
 
+@pytest.mark.parametrize("ranges", [1, 3, 50])
+def test_dense_keys_on_strings_do_not_depend_on_ranges(spark, ranges):
+    # Made-up codes with repeats, a NULL, an empty string and mixed case.
+    codes = ["m-10", "M-2", "m-10", "", None, "a", "m-2", "zz", "a", "b"]
+    df = spark.createDataFrame([(c,) for c in codes], "k string")
+    got = {r.k: r.new_key for r in dense_keys(df, "k", ranges=ranges).collect()}
+    expected = {c: i + 1 for i, c in enumerate(sorted({c for c in codes if c is not None}))}
+    assert got == expected
+
+
 def _share(df, column, value):
     return df.where(F.col(column) == value).count() / df.count()
 
