@@ -10,6 +10,7 @@ stored.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from paystar.plans import marts as mart_models
 from paystar.plans import staging
 from paystar.schemas import FACT_TRANSACTIONS, RAW_TABLES
 from paystar.session import scratch_path
-from paystar.sources.store import TableStore, new_version
+from paystar.sources.store import DEFAULT_PARTITION, TableStore, new_version
 from paystar.sources.tables import read_raw_table, read_star
 
 # Mart name -> marts built on it, withheld when a check on it fails.
@@ -182,8 +183,8 @@ def incremental_fact_refresh(spark: SparkSession, location: str, store: TableSto
     mart = store.read("fct_transactions")
     frame = spark.createDataFrame([(f,) for f in touched] or [("",)], "fragment string")
     counts = mart.groupBy("year", "month").agg(F.count(F.lit(1)).alias("transactions"))
-    name = F.concat(F.lit("year="), F.coalesce(F.col("year").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")),
-                    F.lit("/month="), F.coalesce(F.col("month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+    name = F.concat(F.lit("year="), F.coalesce(F.col("year").cast("string"), F.lit(DEFAULT_PARTITION)),
+                    F.lit("/month="), F.coalesce(F.col("month").cast("string"), F.lit(DEFAULT_PARTITION)))
     return (counts.withColumn("fragment", name)
             .join(frame.withColumn("rewritten", F.lit(True)), "fragment", "left")
             .select("year", "month", "transactions", F.coalesce("rewritten", F.lit(False)).alias("rewritten")))
@@ -194,7 +195,10 @@ def upsert_batches(store: TableStore, batches: dict[str, DataFrame], table: str
     """Merge batches of records into a table keyed by ``key``.
 
     The table is partitioned by key range (``key div bucket_width``), so a
-    batch rewrites only the ranges its keys fall in.  Within a range a record
+    batch reads and rewrites only the ranges its keys fall in; the list of
+    those ranges is all that reaches the driver.  Choose ``bucket_width`` so a
+    range holds about one file's worth of rows (millions of keys on a large
+    table).  Within a range a record
     replaces the stored row when its ``loaded_at`` is later or equal; the
     merge keeps the latest version per key, so it does not depend on the
     order batches arrive in.  Each batch's id is committed together with its
@@ -206,23 +210,34 @@ def upsert_batches(store: TableStore, batches: dict[str, DataFrame], table: str
         if batch_id in done:
             continue
         keyed = records.withColumn("bucket", F.floor(F.col(key) / bucket_width).cast("bigint"))
-        if store.exists(table):
-            existing = store.read(table)
-            buckets = keyed.select("bucket").distinct()
-            keyed = existing.join(buckets, "bucket", "left_semi").select(*keyed.columns).unionByName(keyed)
-        merged = current_transactions(keyed.drop("bucket")).withColumn(
-            "bucket", F.floor(F.col(key) / bucket_width).cast("bigint"))
+        touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
+        existing = store.read_partitions(table, [f"bucket={b}" for b in touched if b is not None])
+        if existing is not None:
+            keyed = existing.select(*keyed.columns).unionByName(keyed)
+        # One exchange by key range: the merge and the write of each range run
+        # in one task, so every range gets one file.
+        merged = current_transactions(keyed.repartition("bucket"), key=key, within=["bucket"])
         store.publish_partitioned(table, merged, ["bucket"], markers={f"_{table}_batches": [batch_id]})
 
 
 def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFrame]:
-    """Split records into batches by UTC load period of ``months`` months; the
-    list of periods (a few dozen values) is all that reaches the driver."""
+    """Split records into batches by UTC load period of ``months`` months.
+
+    The list of periods (a few dozen values) is all that reaches the driver.
+    Each batch is a plain ``loaded_at`` range, so the Parquet reader skips the
+    row groups of other periods instead of decoding the whole table per batch.
+    """
     ts = F.timestamp_micros(F.unix_micros("loaded_at"))
     period = F.floor((F.year(ts) * 12 + F.month(ts) - 1) / months).cast("bigint")
-    tagged = raw_fact.withColumn("_period", period)
-    periods = sorted(r._period for r in tagged.select("_period").distinct().collect())
-    return {f"{p:08d}": tagged.where(F.col("_period") == p).drop("_period") for p in periods}
+    periods = sorted(r._period for r in raw_fact.select(period.alias("_period")).distinct().collect())
+
+    def start(p: int) -> dt.datetime:
+        year, month0 = divmod(p * months, 12)
+        return dt.datetime(year, month0 + 1, 1, tzinfo=dt.timezone.utc)
+
+    loaded = F.col("loaded_at")
+    return {f"{p:08d}": raw_fact.where((loaded >= F.lit(start(p))) & (loaded < F.lit(start(p + 1))))
+            for p in periods}
 
 
 # --- jobs ----------------------------------------------------------------------

@@ -28,6 +28,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,7 +132,7 @@ class TableStore:
         version = version or new_version()
         stamped = df.withColumn("v", F.lit(version))
         stamped.write.mode("append").partitionBy(*partition_by, "v").parquet(self._table_dir(table))
-        return version, self._fragments(df, partition_by)
+        return version, self._written_fragments(table, df, len(partition_by), version)
 
     def publish_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
                             replace_all: bool = False, markers: dict[str, list[str]] | None = None) -> list[str]:
@@ -158,14 +159,25 @@ class TableStore:
             return set()
         return {r.fragment for r in log.where(F.col("table_name") == name).select("fragment").collect()}
 
-    @staticmethod
-    def _fragments(df: DataFrame, partition_by: Sequence[str]) -> list[str]:
-        """Partition folder names present in ``df``; one row per partition
-        reaches the driver, a set bounded by the partitioning scheme."""
-        parts = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(DEFAULT_PARTITION)))
-                 for c in partition_by]
-        names = df.select(F.concat_ws("/", *parts).alias("fragment")).distinct().collect()
-        return sorted(r.fragment for r in names)
+    def _written_fragments(self, table: str, df: DataFrame, depth: int, version: str) -> list[str]:
+        """Partition folders that received files of ``version``.
+
+        Found by listing the files just written rather than by computing the
+        partition values of ``df`` a second time; only file paths reach the
+        driver, a list bounded by the partitioning scheme.
+        """
+        pattern = "/".join([self._table_dir(table), *["*"] * depth, f"v={version}"])
+        try:
+            files = self.spark.read.schema(df.schema).parquet(pattern).inputFiles()
+        except AnalysisException:
+            return []
+        marker = f"v={version}"
+        fragments = set()
+        for path in files:
+            parts = path.split("/")
+            at = parts.index(marker)
+            fragments.add("/".join(parts[at - depth:at]))
+        return sorted(fragments)
 
     # -- reading -----------------------------------------------------------------
 
@@ -181,6 +193,15 @@ class TableStore:
         paths = [f"{base}/{f}/v={v}" for f, v in current if f]
         return self.spark.read.option("basePath", base).parquet(*paths).drop("v")
 
+    def read_partitions(self, table: str, fragments: Sequence[str]) -> DataFrame | None:
+        """The current rows of the named partition folders of ``table`` only
+        (``None`` when none of them exists), without listing the others."""
+        current = dict(self._current(table))
+        paths = [f"{self._table_dir(table)}/{f}/v={current[f]}" for f in fragments if f in current]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self._table_dir(table)).parquet(*paths).drop("v")
+
     def current_fragments(self, table: str) -> dict[str, str]:
         """Partition folder -> current version."""
         return {f: v for f, v in self._current(table) if f}
