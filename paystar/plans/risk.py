@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paystar.operators.current import current_transactions
 from paystar.operators.joins import attach, distinct_rows
+from paystar.session import checkpoint_root
 from paystar.sources.tables import Star, read_star
 
 CATEGORICAL = ["business_category", "merchant_country", "card_type", "card_network", "currency", "card_status",
@@ -53,13 +54,14 @@ def fraud_features(fact: DataFrame, star: Star) -> DataFrame:
 
 
 def fraud_pipeline(reg_param: float = 0.01) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_vec" for c in CATEGORICAL]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                                weightCol="weight", maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_fraud_model(features: DataFrame) -> PipelineModel:
@@ -87,8 +89,15 @@ def holdout_auc(scored: DataFrame) -> float:
 
 
 def fraud_risk_scoring(star: Star) -> DataFrame:
-    """Train on the current fact and score every current transaction."""
-    features = fraud_features(current_transactions(star.fact), star)
+    """Train on the current fact and score every current transaction.
+
+    Fitting reads the features several times (category indexing, class
+    shares, the optimiser's cached pass, scoring), so they are computed once
+    and saved with ``checkpoint()`` in the shared checkpoint folder rather than
+    re-running the deduplication and joins for every pass.
+    """
+    checkpoint_root(star.fact.sparkSession)
+    features = fraud_features(current_transactions(star.fact), star).checkpoint()
     model = train_fraud_model(features)
     return score(model, features)
 
