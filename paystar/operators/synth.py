@@ -8,12 +8,13 @@ distinct keys and looked up with a join.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.functions.calendar import plus_years
+from paystar.functions.calendar import is_weekend, plus_years
 from paystar.functions.pricing import expected_interchange_fee, expected_scheme_fee
 from paystar.operators.keys import dense_keys
 
@@ -34,6 +35,19 @@ CITY_PARTS = ["Riverton", "Hillcrest", "Lakeside", "Brookfield", "Fairview", "As
 _TWO_53 = float(2 ** 53)
 
 
+def build_calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """The date dimension: one row per day from ``start`` to ``end``, both
+    included, keyed from 1 in date order, with day, month, quarter, year and
+    a weekend flag.  Days are generated with ``range`` on the executors, so
+    a calendar of any length costs no driver-side list."""
+    days = (end - start).days + 1
+    date = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return (spark.range(max(days, 0)).select((F.col("id") + 1).alias("date_key"), date.alias("date"))
+            .select("date_key", "date", F.dayofmonth("date").alias("day"), F.month("date").alias("month"),
+                    F.quarter("date").alias("quarter"), F.year("date").alias("year"),
+                    is_weekend(F.col("date")).alias("is_weekend")))
+
+
 def uniform(seed: int, purpose: str, row: Column) -> Column:
     """A deterministic draw in [0, 1) for ``row`` and ``purpose``."""
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), row), F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)

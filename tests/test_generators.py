@@ -3,10 +3,13 @@ referential integrity and independence from how the work is split."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from paystar.operators.keys import dense_keys
+from paystar.operators.synth import build_calendar
 from paystar.plans import generators
 from paystar.sources.tables import read_star
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, rows_of_spark
@@ -90,3 +93,19 @@ def test_synthesized_transactions_are_priced_and_split_independent(spark):
         assert_rows_match(rows_of_spark(other), rows_of_spark(df))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_build_calendar_reproduces_the_date_dimension(spark):
+    dates = read_star(spark, data_dir("sf0.01")).dates
+    first, last = dates.agg(F.min("date"), F.max("date")).first()
+    built = build_calendar(spark, first, last)
+    assert built.columns == dates.columns
+    assert sorted(built.collect()) == sorted(dates.collect())
+
+
+def test_build_calendar_edges(spark):
+    rows = build_calendar(spark, dt.date(2024, 2, 28), dt.date(2024, 3, 2)).orderBy("date_key").collect()
+    assert [(r.date_key, r.day, r.month, r.quarter) for r in rows] == [(1, 28, 2, 1), (2, 29, 2, 1), (3, 1, 3, 1),
+                                                                       (4, 2, 3, 1)]
+    assert [r.is_weekend for r in rows] == [False, False, False, True]
+    assert build_calendar(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1)).count() == 0
