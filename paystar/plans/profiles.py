@@ -1,10 +1,12 @@
 """Profiles of the parties behind the transactions: what each customer spends
 and earns the business, and which merchants draw the most chargebacks.
 
-Both read the current fact.  Totals are taken per key (and per day) before
-any dimension join, so a customer or merchant holding a large share of the
-rows is collapsed by the map-side partial aggregation and every join sees one
-row per key.
+Both read the current fact.  Totals are taken per key before any join with
+a dimension that grows with the business, so a customer or merchant holding a
+large share of the rows is collapsed by the map-side partial aggregation and
+the join sees one row per key.  The calendar day is attached to each row
+first: the calendar is small enough for the planner to broadcast, so that join
+runs inside the scan's tasks without a shuffle.
 """
 
 from __future__ import annotations
@@ -31,23 +33,15 @@ def customer_spend_profile(fact: DataFrame, customers: DataFrame, dates: DataFra
     calendar day counts everywhere but in the first and last day.  The block
     flag comes from the customer dimension and is NULL for an unknown key.
     """
-    per_day = (fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key", "date_key")
-               .agg(F.count(F.lit(1)).alias("_rows"),
-                    F.sum("transaction_amount").alias("_amount"),
-                    F.sum("interchange_fee").alias("_interchange"),
-                    F.sum("scheme_fee").alias("_scheme"),
-                    F.sum("fraud_loss").alias("_loss"),
-                    F.sum(row_net_revenue()).alias("_net"),
-                    F.count_if(is_fraud()).alias("_fraud")))
-    per_day = attach(per_day, dates, "date_key", ["date"])
-    per_customer = per_day.groupBy("customer_key").agg(
-        F.sum("_rows").alias("transaction_count"),
-        F.sum("_amount").cast(MONEY).alias("total_amount"),
-        F.sum("_interchange").cast(MONEY).alias("interchange_fee"),
-        F.sum("_scheme").cast(MONEY).alias("scheme_fee"),
-        F.sum("_loss").cast(MONEY).alias("fraud_loss"),
-        F.sum("_net").cast(MONEY).alias("net_revenue"),
-        F.sum("_fraud").alias("fraudulent_transactions"),
+    rows = attach(fact.where(F.col("customer_key").isNotNull()), dates, "date_key", ["date"])
+    per_customer = rows.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("transaction_amount").cast(MONEY).alias("total_amount"),
+        F.sum("interchange_fee").cast(MONEY).alias("interchange_fee"),
+        F.sum("scheme_fee").cast(MONEY).alias("scheme_fee"),
+        F.sum("fraud_loss").cast(MONEY).alias("fraud_loss"),
+        F.sum(row_net_revenue()).cast(MONEY).alias("net_revenue"),
+        F.count_if(is_fraud()).alias("fraudulent_transactions"),
         F.min("date").alias("first_transaction_date"),
         F.max("date").alias("last_transaction_date"))
     blocked = distinct_rows(customers.select("customer_key", "is_blocked"))
