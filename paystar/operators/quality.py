@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators.joins import orphan_keys, restrict_to
+from paystar.operators.joins import broadcast_checked, orphan_keys, restrict_to
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -63,9 +63,10 @@ def orphan_references(df: DataFrame, id_column: str, parents: dict[str, tuple[Da
 
     Distinct referenced values are found first (a hot key costs one row), the
     parents' keys are subtracted, and only the remaining orphan values are
-    joined back to the rows.
+    joined back to the rows; that set is counted and broadcast when small,
+    so the exploded references are never shuffled.
     """
     refs = long_keys(df, id_column, list(parents))
-    missing = (refs.select("key_column", "key_value").distinct()
-               .join(parent_keys(parents), ["key_column", "key_value"], "left_anti"))
+    missing = broadcast_checked(refs.select("key_column", "key_value").distinct()
+                                .join(parent_keys(parents), ["key_column", "key_value"], "left_anti"))
     return refs.join(missing, ["key_column", "key_value"], "left_semi").select(id_column, "key_column", "key_value")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from paystar.functions.calendar import plus_years
 from paystar.functions.pricing import expected_interchange_fee, expected_scheme_fee
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, orphan_keys, restrict_to
+from paystar.operators.joins import attach, orphan_key_sets, restrict_to
 from paystar.operators.quality import check_accepted_values, check_unique, orphan_references
 from paystar.plans import marts as mart_models
 from paystar.plans.sqlparts import CURRENT_FACT_CTE
@@ -186,10 +186,9 @@ def constraint_violation_rows(star: Star) -> DataFrame:
         repeated = restrict_to(df, check_unique(df, key).select(key), key)
         frames.append(repeated.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
                                       F.lit("repeated_key").alias("violation"), record))
-        for (child, column), (parent, parent_key) in references.items():
-            if child != table:
-                continue
-            missing = orphan_keys(df, star.table(parent), column, parent_key)
+        parents = {column: (star.table(parent), parent_key)
+                   for (child, column), (parent, parent_key) in references.items() if child == table}
+        for column, missing in (orphan_key_sets(df, parents) if parents else {}).items():
             frames.append(restrict_to(df, missing, column).select(
                 F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                 F.lit("orphan").alias("violation"), record))
@@ -204,14 +203,14 @@ def constraint_violations(quarantine: DataFrame) -> DataFrame:
 def validate_transactions(star: Star) -> DataFrame:
     """Every raw transaction record with the sorted names of the rules it fails.
 
-    Orphan keys are found per foreign key among distinct values first, so the
-    fact only meets small sets of orphan values (broadcast at run time when
-    small) and the hot merchant never concentrates a shuffle.
+    Orphan keys are found per foreign key among distinct values first and
+    counted, so the fact only meets small, broadcast sets of orphan values and
+    the hot merchant never concentrates a shuffle.
     """
     fact = star.fact
-    for fk, dim in FOREIGN_KEYS.items():
-        missing = orphan_keys(fact, star.table(dim), fk).withColumn(f"_orphan_{fk}", F.lit(True))
-        fact = fact.join(missing, fk, "left")
+    missing = orphan_key_sets(fact, {fk: (star.table(dim), fk) for fk, dim in FOREIGN_KEYS.items()})
+    for fk, values in missing.items():
+        fact = fact.join(values.withColumn(f"_orphan_{fk}", F.lit(True)), fk, "left")
     fact = attach(fact, star.schemes, "scheme_key", ["interchange_rate"])
     null_key = reduce(lambda a, b: a | b, [F.col(fk).isNull() for fk in FOREIGN_KEYS])
     orphan = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_orphan_{fk}"), F.lit(False)) for fk in FOREIGN_KEYS])
