@@ -31,6 +31,17 @@ CARD_STATUS_WEIGHTS = [("active", 70), ("frozen", 10), ("cancelled", 10), ("expi
 NAME_WORDS = ["Blue", "Golden", "Urban", "Coastal", "Northern", "Royal", "Green", "Silver", "Bright", "Old"]
 NAME_NOUNS = ["Market", "Bistro", "Outlet", "Traders", "Station", "Corner", "House", "Depot", "Works", "Hub"]
 CITY_PARTS = ["Riverton", "Hillcrest", "Lakeside", "Brookfield", "Fairview", "Ashford", "Milton", "Westwood"]
+# Bank types and the words of invented bank names.
+BANK_TYPES = ["issuer", "acquirer", "both"]
+BANK_SUFFIXES = ["Bank", "Savings", "Trust", "Credit"]
+# Share of blocked customers, and a blocked customer's reason (None: no reason recorded).
+BLOCKED_SHARE = 0.05
+BLOCK_REASONS = ["fraud", "AML flag", "KYC failure", None]
+# Customers may live anywhere; these are the countries generated.
+CUSTOMER_COUNTRIES = ["Austria", "Bulgaria", "France", "Germany", "Greece", "Ireland", "Italy", "Netherlands",
+                      "Poland", "Portugal", "Romania", "Spain"]
+# Syllables of invented first and last names.
+NAME_SYLLABLES = ["ba", "ri", "zan", "ne", "no", "ra", "dor", "ton", "chi", "ka", "li", "mo", "se", "ve", "ta", "lu"]
 
 _TWO_53 = float(2 ** 53)
 
@@ -81,6 +92,42 @@ def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
     return spark.range(1, n + 1).withColumnRenamed("id", name)
 
 
+def _invented_name(seed: int, purpose: str, key: Column, syllables: int = 3) -> Column:
+    word = F.concat(*[pick(NAME_SYLLABLES, uniform(seed, f"{purpose}{i}", key)) for i in range(syllables)])
+    return F.initcap(word)
+
+
+def _digits(seed: int, purpose: str, key: Column, count: int) -> Column:
+    return F.lpad(F.floor(uniform(seed, purpose, key) * 10 ** count).cast("bigint").cast("string"), count, "0")
+
+
+def synthesize_banks(spark: SparkSession, n: int = 100, seed: int = 1) -> DataFrame:
+    """Banks 1..n with invented names, a role country and a uniform bank type."""
+    key = F.col("bank_key")
+    name = F.concat_ws(" ", _invented_name(seed, "bank", key), pick(BANK_SUFFIXES, uniform(seed, "suffix", key)))
+    return _ids(spark, n, "bank_key").select(
+        "bank_key", name.alias("bank_name"), pick(COUNTRIES, uniform(seed, "country", key)).alias("country"),
+        pick(BANK_TYPES, uniform(seed, "type", key)).alias("bank_type"))
+
+
+def synthesize_customers(spark: SparkSession, n: int = 10000, seed: int = 1) -> DataFrame:
+    """Customers 1..n with invented names and contacts; 5% are blocked, each
+    with a uniformly drawn reason (possibly none)."""
+    key = F.col("customer_key")
+    first = _invented_name(seed, "first", key, 2)
+    last = _invented_name(seed, "last", key, 3)
+    email = F.concat(F.lower(first), F.lit("."), F.lower(last), key.cast("string"), F.lit("@mail.example"))
+    blocked = uniform(seed, "blocked", key) < F.lit(BLOCKED_SHARE)
+    reason = F.element_at(F.array(*[F.lit(r).cast("string") for r in BLOCK_REASONS]),
+                          (F.floor(uniform(seed, "reason", key) * len(BLOCK_REASONS)) + 1).cast("int"))
+    return _ids(spark, n, "customer_key").select(
+        "customer_key", first.alias("first_name"), last.alias("last_name"), email.alias("email"),
+        F.concat(F.lit("+359 555 "), _digits(seed, "phone", key, 7)).alias("telephone"),
+        pick(CITY_PARTS, uniform(seed, "city", key)).alias("city"),
+        pick(CUSTOMER_COUNTRIES, uniform(seed, "country", key)).alias("country"),
+        blocked.alias("is_blocked"), F.when(blocked, reason).alias("block_reason"))
+
+
 def synthesize_merchants(banks: DataFrame, n: int = 10000, seed: int = 1) -> DataFrame:
     """Merchants 1..n with uniform categories and countries and existing banks."""
     rows = _ids(banks.sparkSession, n, "merchant_key")

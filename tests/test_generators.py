@@ -109,3 +109,29 @@ def test_build_calendar_edges(spark):
                                                                        (4, 2, 3, 1)]
     assert [r.is_weekend for r in rows] == [False, False, False, True]
     assert build_calendar(spark, dt.date(2024, 1, 2), dt.date(2024, 1, 1)).count() == 0
+
+
+def test_synthesized_customers(spark):
+    location = data_dir("sf0.01")
+    df = generators.run_synthesize_customers(spark, location).cache()
+    given = read_star(spark, location).customers.select("customer_key").distinct().count()
+    assert df.count() == 10 * given and df.select("customer_key").distinct().count() == 10 * given
+    assert abs(_share(df, "is_blocked", True) - 0.05) <= 0.01
+    assert df.where(~F.col("is_blocked") & F.col("block_reason").isNotNull()).count() == 0
+    reasons = {r.block_reason for r in df.where("is_blocked").select("block_reason").distinct().collect()}
+    assert reasons == {"fraud", "AML flag", "KYC failure", None}
+    required = [c for c in df.columns if c != "block_reason"]
+    assert df.where(" OR ".join(f"{c} IS NULL" for c in required)).count() == 0
+    assert df.where(F.length("email") > 100).count() == 0
+    assert df.select("email").distinct().count() == df.count()
+
+
+def test_synthesized_banks(spark):
+    location = data_dir("sf0.01")
+    df = generators.run_synthesize_banks(spark, location, scale=300).cache()
+    assert df.count() == df.select("bank_key").distinct().count() >= 300
+    for bank_type in ["issuer", "acquirer", "both"]:
+        assert abs(_share(df, "bank_type", bank_type) - 1 / 3) <= 0.05
+    assert {r.country for r in df.select("country").distinct().collect()} == {
+        "Bulgaria", "Germany", "France", "Netherlands", "Italy", "Spain"}
+    assert df.where(F.col("bank_name").isNull()).count() == 0
