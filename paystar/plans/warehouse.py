@@ -105,7 +105,8 @@ def mart_build(spark: SparkSession, location: str, store: TableStore) -> tuple[D
 
     version = new_version()
     fct = with_transaction_month(built["fct_transactions"], star.dates)
-    _, fragments = store.stage_partitioned("fct_transactions", fct, ["year", "month"], version=version)
+    _, fragments = store.stage_partitioned("fct_transactions", fct, ["year", "month"], version=version,
+                                           rebalance=True)
     dims = [n for n in SNAPSHOT_TABLES if n != "fct_transactions"]
     store.stage({n: built[n] for n in dims}, version=version)
     staged = {n: store.read_version(n, version) for n in dims}
@@ -158,7 +159,7 @@ def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFr
     """
     if full or not store.exists("fct_transactions"):
         store.publish_partitioned("fct_transactions", _fact_rows(records, dates), ["year", "month"],
-                                  replace_all=True)
+                                  replace_all=True, rebalance=True)
         return []
     existing = store.read("fct_transactions")
     new_rows = _fact_rows(records, dates)
@@ -168,7 +169,7 @@ def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFr
                                         existing["month"].eqNullSafe(months["month"])], "left_semi")
     stored = in_touched.select(*records.columns)
     merged = _fact_rows(stored.unionByName(records), dates)
-    return store.publish_partitioned("fct_transactions", merged, ["year", "month"])
+    return store.publish_partitioned("fct_transactions", merged, ["year", "month"], rebalance=True)
 
 
 def incremental_fact_refresh(spark: SparkSession, location: str, store: TableStore,

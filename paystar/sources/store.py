@@ -127,15 +127,26 @@ class TableStore:
         return version
 
     def stage_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
-                          version: str | None = None) -> tuple[str, list[str]]:
-        """Write ``df`` as new versions of its partitions without making them current."""
+                          version: str | None = None, rebalance: bool = False) -> tuple[str, list[str]]:
+        """Write ``df`` as new versions of its partitions without making them current.
+
+        With ``rebalance`` the rows are first hash-partitioned by the partition
+        columns through Spark's ``rebalance`` hint: adaptive execution splits a
+        partition that is too large (a busy month) and merges small ones, so
+        each partition folder gets a few files of a sensible size instead of
+        one small file from every task.  Callers whose rows are already
+        partitioned by the partition columns leave it off.
+        """
         version = version or new_version()
+        if rebalance:
+            df = df.hint("rebalance", *partition_by)
         stamped = df.withColumn("v", F.lit(version))
         stamped.write.mode("append").partitionBy(*partition_by, "v").parquet(self._table_dir(table))
         return version, self._written_fragments(table, df, len(partition_by), version)
 
     def publish_partitioned(self, table: str, df: DataFrame, partition_by: Sequence[str],
-                            replace_all: bool = False, markers: dict[str, list[str]] | None = None) -> list[str]:
+                            replace_all: bool = False, markers: dict[str, list[str]] | None = None,
+                            rebalance: bool = False) -> list[str]:
         """Write ``df`` by ``partition_by`` and make its partitions current.
 
         With ``replace_all`` the written partitions become the whole table
@@ -143,7 +154,7 @@ class TableStore:
         partitions present in ``df`` are replaced and all others keep their
         files.  Returns the partition folders that were replaced.
         """
-        version, fragments = self.stage_partitioned(table, df, partition_by)
+        version, fragments = self.stage_partitioned(table, df, partition_by, rebalance=rebalance)
         rows = [(table, fragment, version, False) for fragment in fragments]
         if replace_all:
             rows.append((table, "", version, True))
