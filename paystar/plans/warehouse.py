@@ -148,7 +148,23 @@ def _fact_rows(records: DataFrame, dates: DataFrame) -> DataFrame:
     return with_transaction_month(fct, dates)
 
 
-def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFrame, full: bool) -> list[str]:
+# Lookup table from transaction id to the month partition holding its current row.
+MONTH_INDEX = "fct_transaction_months"
+
+
+def _month_fragment(year, month) -> str:
+    """Partition folder name of a month, as the store writes it."""
+    part = lambda v: DEFAULT_PARTITION if v is None else str(v)
+    return f"year={part(year)}/month={part(month)}"
+
+
+def _index_rows(rows: DataFrame, bucket_width: int) -> DataFrame:
+    return rows.select("transaction_id", "year", "month",
+                       F.floor(F.col("transaction_id") / bucket_width).cast("bigint").alias("bucket"))
+
+
+def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFrame, full: bool,
+                            bucket_width: int = 1 << 16) -> list[str]:
     """Apply records to the month-partitioned fact mart.
 
     A full run rebuilds every partition.  Otherwise only the months the
@@ -156,20 +172,48 @@ def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFr
     hold earlier versions of the same transactions.  Those months are rebuilt
     from their stored rows plus the records, keeping the latest version of
     each transaction, so applying the same records again changes nothing.
+
+    Earlier versions are found through a lookup table from transaction id to
+    month, partitioned by id range: a run reads only the ranges its records
+    fall in, never the whole mart.  The mart's months and the lookup's ranges
+    switch together in one commit record.  Only the lists of touched months
+    and ranges reach the driver.
     """
     if full or not store.exists("fct_transactions"):
-        store.publish_partitioned("fct_transactions", _fact_rows(records, dates), ["year", "month"],
-                                  replace_all=True, rebalance=True)
+        version, months = store.stage_partitioned("fct_transactions", _fact_rows(records, dates),
+                                                  ["year", "month"], rebalance=True)
+        ranges = []
+        if months:
+            written = store.read_staged_partitions("fct_transactions", months, version)
+            _, ranges = store.stage_partitioned(MONTH_INDEX, _index_rows(written, bucket_width), ["bucket"],
+                                                version=version, rebalance=True)
+        rows = [("fct_transactions", f, version, False) for f in months]
+        rows += [(MONTH_INDEX, f, version, False) for f in ranges]
+        store._commit(rows + [("fct_transactions", "", version, True), (MONTH_INDEX, "", version, True)])
         return []
-    existing = store.read("fct_transactions")
+    ids = records.select("transaction_id").distinct()
+    bucket = F.floor(F.col("transaction_id") / bucket_width).cast("bigint")
+    touched_ranges = [f"bucket={r.b}" for r in ids.select(bucket.alias("b")).distinct().collect()]
+    index = store.read_partitions(MONTH_INDEX, touched_ranges)
     new_rows = _fact_rows(records, dates)
-    moved = existing.join(records.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    months = new_rows.select("year", "month").unionByName(moved.select("year", "month")).distinct()
-    in_touched = existing.join(months, [existing["year"].eqNullSafe(months["year"]),
-                                        existing["month"].eqNullSafe(months["month"])], "left_semi")
-    stored = in_touched.select(*records.columns)
-    merged = _fact_rows(stored.unionByName(records), dates)
-    return store.publish_partitioned("fct_transactions", merged, ["year", "month"], rebalance=True)
+    months = new_rows.select("year", "month")
+    if index is not None:
+        months = months.unionByName(index.join(ids, "transaction_id", "left_semi").select("year", "month"))
+    touched_months = [_month_fragment(r.year, r.month) for r in months.distinct().collect()]
+    stored = store.read_partitions("fct_transactions", touched_months)
+    combined = records if stored is None else stored.select(*records.columns).unionByName(records)
+    merged = _fact_rows(combined, dates)
+    version, rewritten = store.stage_partitioned("fct_transactions", merged, ["year", "month"], rebalance=True)
+    if not rewritten:
+        return []
+    written = store.read_staged_partitions("fct_transactions", rewritten, version)
+    moved = _index_rows(written.join(ids, "transaction_id", "left_semi"), bucket_width)
+    kept = None if index is None else index.join(ids, "transaction_id", "left_anti").select(*moved.columns)
+    _, ranges = store.stage_partitioned(MONTH_INDEX, moved if kept is None else kept.unionByName(moved),
+                                        ["bucket"], version=version, rebalance=True)
+    rows = [("fct_transactions", f, version, False) for f in rewritten]
+    store._commit(rows + [(MONTH_INDEX, f, version, False) for f in ranges])
+    return rewritten
 
 
 def incremental_fact_refresh(spark: SparkSession, location: str, store: TableStore,

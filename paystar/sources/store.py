@@ -213,6 +213,11 @@ class TableStore:
             return None
         return self.spark.read.option("basePath", self._table_dir(table)).parquet(*paths).drop("v")
 
+    def read_staged_partitions(self, table: str, fragments: Sequence[str], version: str) -> DataFrame:
+        """The rows of ``version`` in the named partition folders, committed or only staged."""
+        paths = [f"{self._table_dir(table)}/{f}/v={version}" for f in fragments]
+        return self.spark.read.option("basePath", self._table_dir(table)).parquet(*paths).drop("v")
+
     def current_fragments(self, table: str) -> dict[str, str]:
         """Partition folder -> current version."""
         return {f: v for f, v in self._current(table) if f}

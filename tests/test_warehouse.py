@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystar.plans import marts, warehouse
 from paystar.sources.store import TableStore
@@ -96,3 +97,35 @@ def test_mart_build_withholds_summaries_on_failed_checks(spark):
         assert "agg_merchant_metrics" not in published and "agg_card_metrics" not in published
     names = {t.name for t in spark.catalog.listTables()}
     assert "int_transactions_enriched" in names and "stg_dates" in names
+
+
+def test_incremental_refresh_moves_corrected_transactions(spark):
+    location = data_dir("sf0.01")
+    star = read_star(spark, location)
+    store = fresh_store(spark)
+    first = star.fact.where(warehouse._before("2024-07-01"))
+    warehouse.refresh_fact_partitions(store, first, star.dates, full=True)
+    one = first.orderBy("transaction_id", "loaded_at").limit(1).collect()[0]
+    home = star.dates.where(F.col("date_key") == one.date_key).select("year", "month").first()
+    others = star.dates.where((F.col("year") != home.year) | (F.col("month") != home.month))
+    target = others.orderBy("date_key").first()
+    moved_to = target.date_key
+    older_date = others.where((F.col("year") != target.year) | (F.col("month") != target.month)).first().date_key
+    # A made-up correction of one stored transaction that moves it to another
+    # month, then an older re-send dated a third month, which must change
+    # nothing, then an empty batch.
+    fact_columns = star.fact.columns
+    later = spark.createDataFrame([one], star.fact.schema).select(
+        *[F.lit(moved_to).cast("bigint").alias(c) if c == "date_key" else
+          (F.col(c) + F.expr("INTERVAL 400 DAYS")).alias(c) if c == "loaded_at" else F.col(c)
+          for c in fact_columns])
+    older = spark.createDataFrame([one], star.fact.schema).select(
+        *[F.lit(older_date).cast("bigint").alias(c) if c == "date_key" else
+          (F.col(c) - F.expr("INTERVAL 1 DAYS")).alias(c) if c == "loaded_at" else F.col(c)
+          for c in fact_columns])
+    for batch in [later, older, spark.createDataFrame([], star.fact.schema)]:
+        warehouse.refresh_fact_partitions(store, batch, star.dates, full=False)
+    mart = store.read("fct_transactions")
+    rows = mart.where(F.col("transaction_id") == one.transaction_id).collect()
+    assert [(r.year, r.month, r.date_key) for r in rows] == [(target.year, target.month, moved_to)]
+    assert mart.count() == first.select("transaction_id").distinct().count()
