@@ -70,7 +70,7 @@ class PieceModel:
             found = self.index.get_indexer(self._keys(codes, length)[:len(depth)])
             if length == 1:
                 found = np.where((found < 0) & (codes[:len(depth)] != 10), len(self.chances) - 1, found)
-            pieces[length] = found
+            pieces[length] = found.astype(np.int32)
         return depth, ends, pieces
 
     def _forward(self, depth: np.ndarray, pieces: dict[int, np.ndarray]) -> np.ndarray:
@@ -136,7 +136,7 @@ class PieceModel:
 
 
 def train(labelled: DataFrame, pieces: list[str], id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
-          texts_per_language: int = 1_000, words_per_language: int = 50_000) -> PieceModel:
+          texts_per_language: int = 500, words_per_language: int = 15_000) -> PieceModel:
     """Learns from about ``texts_per_language`` texts of each language, chosen by a hash of their id.
 
     Of their words, the ``words_per_language`` most frequent for each language
