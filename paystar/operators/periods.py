@@ -78,7 +78,16 @@ def on_calendar(totals: DataFrame, dates: DataFrame, grain: str, groups: DataFra
         last = periods.agg(F.max("period_index")).scalar()
         spans = groups.select(*by).distinct().select(*by, F.explode(F.sequence(first, last)).alias("period_index"))
         grid = spans.join(periods, "period_index", "inner")
-    return grid.join(totals, [*by, "period_index"], "left").select(*grid.columns, name)
+    return _matched(grid, totals, by, name)
+
+
+def _matched(grid: DataFrame, values: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Add ``name`` of the same group and period; NULL is a group like any other."""
+    renamed = values.select(*[F.col(c).alias(f"_{c}") for c in [*by, "period_index"]], name)
+    same = F.col("period_index") == F.col("_period_index")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return grid.join(renamed, same, "left").select(*grid.columns, name)
 
 
 def shifted(grid: DataFrame, by: Sequence[str], offset: int, source: str, target: str) -> DataFrame:
@@ -86,14 +95,14 @@ def shifted(grid: DataFrame, by: Sequence[str], offset: int, source: str, target
     (NULL when that period has no value or lies before the calendar)."""
     earlier = grid.select(*by, (F.col("period_index") + offset).alias("period_index"),
                           F.col(source).alias(target))
-    return grid.join(earlier, [*by, "period_index"], "left")
+    return _matched(grid, earlier, by, target)
 
 
 def same_day_last_year_values(daily: DataFrame, by: Sequence[str], source: str, target: str) -> DataFrame:
     """Add ``target`` = ``source`` on the same day a year earlier; 29 February
     looks back to 28 February."""
     earlier = daily.select(*by, F.col("date").alias("_earlier"), F.col(source).alias(target))
-    joined = daily.join(earlier, [*[daily[c] == earlier[c] for c in by],
+    joined = daily.join(earlier, [*[daily[c].eqNullSafe(earlier[c]) for c in by],
                                   same_day_last_year(daily["date"]) == earlier["_earlier"]], "left")
     return joined.select(*[daily[c] for c in daily.columns], earlier[target])
 

@@ -29,7 +29,7 @@ def money_sums() -> list[F.Column]:
 
 def _difference_of_sums() -> F.Column:
     """Net revenue as a difference of sums: a NULL loss simply adds nothing."""
-    return F.col("interchange_fee") - F.col("scheme_fee") - F.col("fraud_loss")
+    return F.col("interchange_fee") - F.col("scheme_fee") - F.coalesce("fraud_loss", F.lit(0).cast("decimal(10,2)"))
 
 
 def net_revenue_per_merchant(fact: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ NET_REVENUE_PER_MERCHANT_SQL = f"""
 WITH {CURRENT_FACT_CTE}
 SELECT m.merchant_key, m.merchant_name, m.business_category,
        sum(f.interchange_fee) AS interchange_fee, sum(f.scheme_fee) AS scheme_fee, sum(f.fraud_loss) AS fraud_loss,
-       sum(f.interchange_fee) - sum(f.scheme_fee) - sum(f.fraud_loss) AS net_revenue,
+       sum(f.interchange_fee) - sum(f.scheme_fee) - coalesce(sum(f.fraud_loss), 0) AS net_revenue,
        count(*) AS count_of_transactions
 FROM cur f JOIN dim_merchant m ON f.merchant_key = m.merchant_key
 GROUP BY ALL
@@ -209,7 +209,7 @@ LOSS_MAKING_MERCHANTS_SQL = f"""
 WITH {CURRENT_FACT_CTE},
 per AS (
   SELECT m.merchant_key, m.merchant_name, m.business_category,
-         sum(f.interchange_fee) - sum(f.scheme_fee) - sum(f.fraud_loss) AS net_revenue,
+         sum(f.interchange_fee) - sum(f.scheme_fee) - coalesce(sum(f.fraud_loss), 0) AS net_revenue,
          count(*) AS count_of_transactions
   FROM cur f JOIN dim_merchant m ON f.merchant_key = m.merchant_key
   GROUP BY ALL)
@@ -221,7 +221,7 @@ WITH {CURRENT_FACT_CTE}
 SELECT d."year", d."month", count(*) AS total_transaction_count,
        sum(f.interchange_fee) AS total_interchange_fee, sum(f.scheme_fee) AS total_scheme_fee,
        sum(f.fraud_loss) AS total_fraud_loss,
-       sum(f.interchange_fee) - sum(f.scheme_fee) - sum(f.fraud_loss) AS net_revenue,
+       sum(f.interchange_fee) - sum(f.scheme_fee) - coalesce(sum(f.fraud_loss), 0) AS net_revenue,
        CAST(CAST((sign(sum(f.transaction_amount)) * ((abs(CAST(sum(f.transaction_amount) * 100 AS HUGEINT)) * 2
             + count(*)) // (2 * count(*)))) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(12,2)) AS average_transaction_amount
 FROM cur f JOIN dim_date d ON f.date_key = d.date_key
@@ -250,7 +250,7 @@ GROUP BY ALL
 _MONTHLY_NET_CTE = f"""
 WITH {CURRENT_FACT_CTE},
 monthly AS (
-  SELECT d."year", d."month", sum(f.interchange_fee) - sum(f.scheme_fee) - sum(f.fraud_loss) AS net_revenue
+  SELECT d."year", d."month", sum(f.interchange_fee) - sum(f.scheme_fee) - coalesce(sum(f.fraud_loss), 0) AS net_revenue
   FROM cur f JOIN dim_date d ON f.date_key = d.date_key GROUP BY ALL),
 prev AS (
   SELECT *, lag(net_revenue) OVER (ORDER BY "year", "month") AS prev_month_revenue FROM monthly)

@@ -18,6 +18,8 @@ from paystar.operators.current import current_transactions
 from paystar.operators.joins import attach, distinct_rows
 from paystar.plans import staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_sql
+from paystar.session import scratch_path
+from paystar.sources.store import new_version, stored
 from paystar.sources.tables import Star, read_star
 
 FCT_COLUMNS = [
@@ -188,14 +190,18 @@ def run_transactions_enriched(spark: SparkSession, location: str) -> DataFrame:
     return transactions_enriched(read_star(spark, location))
 
 
-def run_agg_merchant_metrics(spark: SparkSession, location: str) -> DataFrame:
+def run_agg_merchant_metrics(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stores the merchant summary below ``output`` and returns the stored table."""
     star = read_star(spark, location)
-    return agg_merchant_metrics(fct_transactions(star.fact), star.merchants)
+    return stored(agg_merchant_metrics(fct_transactions(star.fact), star.merchants),
+                  output or scratch_path(spark, "summaries", new_version()), "agg_merchant_metrics")
 
 
-def run_agg_card_metrics(spark: SparkSession, location: str) -> DataFrame:
+def run_agg_card_metrics(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stores the card summary below ``output`` and returns the stored table."""
     star = read_star(spark, location)
-    return agg_card_metrics(fct_transactions(star.fact), star.cards)
+    return stored(agg_card_metrics(fct_transactions(star.fact), star.cards),
+                  output or scratch_path(spark, "summaries", new_version()), "agg_card_metrics")
 
 
 # --- DuckDB statements stating what each mart holds -------------------------

@@ -52,9 +52,10 @@ def customer_spend_profile(fact: DataFrame, customers: DataFrame, dates: DataFra
 
 
 def merchant_chargeback_ranking(fact: DataFrame, merchants: DataFrame, min_transactions: int = 50) -> DataFrame:
-    """Merchants with at least ``min_transactions`` current transactions,
-    ranked by chargeback percentage, highest first (dense rank: equal
-    percentages share a rank).
+    """All merchants with a current transaction and their chargeback percentage;
+    those with at least ``min_transactions`` are ranked by it, highest first
+    (dense rank: equal percentages share a rank).  The others follow without a
+    rank, ``meets_minimum`` being false.
 
     The threshold keeps a merchant with three transactions and one chargeback
     from topping a list meant to find merchants with a dispute problem.  The
@@ -66,14 +67,14 @@ def merchant_chargeback_ranking(fact: DataFrame, merchants: DataFrame, min_trans
                .agg(F.count(F.lit(1)).alias("transaction_count"),
                     F.count_if(F.col("is_chargeback")).alias("chargeback_count")))
     per_key = attach(per_key, merchants, "merchant_key", ["merchant_name", "business_category"], how="inner")
-    rated = (per_key.where(F.col("transaction_count") >= min_transactions)
+    rated = (per_key.withColumn("meets_minimum", F.col("transaction_count") >= min_transactions)
              .withColumn("chargeback_rate_pct", percent(F.col("chargeback_count"), F.col("transaction_count")))
-             .withColumn("_order", -F.col("chargeback_rate_pct")))
-    ranks = dense_keys(rated, "_order", "chargeback_rank")
-    return (rated.join(ranks, "_order", "inner")
+             .withColumn("_order", F.when(F.col("meets_minimum"), -F.col("chargeback_rate_pct"))))
+    ranks = dense_keys(rated.where("meets_minimum"), "_order", "chargeback_rank")
+    return (rated.join(ranks, "_order", "left")
             .select("merchant_key", "merchant_name", "business_category", "transaction_count", "chargeback_count",
-                    "chargeback_rate_pct", "chargeback_rank")
-            .orderBy("chargeback_rank", "merchant_key"))
+                    "chargeback_rate_pct", "chargeback_rank", "meets_minimum")
+            .orderBy(F.asc_nulls_last("chargeback_rank"), "merchant_key"))
 
 
 # --- jobs ----------------------------------------------------------------------
@@ -113,10 +114,12 @@ per AS (
   SELECT f.merchant_key, m.merchant_name, m.business_category, count(*) AS transaction_count,
          count(*) FILTER (WHERE f.is_chargeback) AS chargeback_count
   FROM cur f JOIN dim_merchant m ON f.merchant_key = m.merchant_key
-  GROUP BY ALL HAVING count(*) >= 50),
+  GROUP BY ALL),
 rated AS (
   SELECT *, {percent_sql("chargeback_count", "transaction_count")} AS chargeback_rate_pct FROM per)
-SELECT *, dense_rank() OVER (ORDER BY chargeback_rate_pct DESC) AS chargeback_rank
+SELECT *, CASE WHEN transaction_count >= 50 THEN dense_rank() OVER (
+         PARTITION BY transaction_count >= 50 ORDER BY chargeback_rate_pct DESC) END AS chargeback_rank,
+       transaction_count >= 50 AS meets_minimum
 FROM rated
-ORDER BY chargeback_rank, merchant_key
+ORDER BY chargeback_rank NULLS LAST, merchant_key
 """

@@ -21,6 +21,8 @@ from paystar.operators.joins import attach, distinct_rows, restrict_to
 from paystar.operators.slicing import ROLES, apply_roles, role_merchants, role_of
 from paystar.plans import marts, staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_of_money_sql, percent_sql, rate_sql
+from paystar.session import scratch_path
+from paystar.sources.store import new_version, stored
 from paystar.sources.tables import Star, read_star
 
 HEADLINE = ["net_revenue", "total_interchange", "fraud_rate", "chargeback_rate"]
@@ -316,9 +318,11 @@ def run_kpi_display_labels(spark: SparkSession, location: str) -> DataFrame:
     return kpi_display_labels(_current(star), star.cards)
 
 
-def run_role_kpi_board(spark: SparkSession, location: str) -> DataFrame:
+def run_role_kpi_board(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Stores one dataset per role below ``output`` and returns the stored board."""
     star = read_star(spark, location)
-    return role_kpi_board(_current(star), star.merchants, star.cards)
+    return stored(role_kpi_board(_current(star), star.merchants, star.cards),
+                  output or scratch_path(spark, "boards", new_version()), "role_kpi_board", partition_by=["role"])
 
 
 def run_role_reconciliation(spark: SparkSession, location: str) -> DataFrame:

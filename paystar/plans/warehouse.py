@@ -103,7 +103,7 @@ def mart_build(spark: SparkSession, location: str, store: TableStore) -> tuple[D
     mart_models.transactions_enriched(star).createOrReplaceTempView("int_transactions_enriched")
     built = mart_models.build_marts(star)
 
-    version = new_version()
+    version = store.next_version()
     fct = with_transaction_month(built["fct_transactions"], star.dates)
     _, fragments = store.stage_partitioned("fct_transactions", fct, ["year", "month"], version=version,
                                            rebalance=True)
@@ -212,7 +212,10 @@ def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFr
     _, ranges = store.stage_partitioned(MONTH_INDEX, moved if kept is None else kept.unionByName(moved),
                                         ["bucket"], version=version, rebalance=True)
     rows = [("fct_transactions", f, version, False) for f in rewritten]
-    store._commit(rows + [(MONTH_INDEX, f, version, False) for f in ranges])
+    # A month whose last row moved to another one received no files: it leaves the table.
+    emptied = store.current_fragments("fct_transactions").keys() & set(touched_months) - set(rewritten)
+    store._commit(rows + [(MONTH_INDEX, f, version, False) for f in ranges],
+                  removed=[("fct_transactions", f, version) for f in sorted(emptied)])
     return rewritten
 
 
@@ -246,13 +249,18 @@ def upsert_batches(store: TableStore, batches: dict[str, DataFrame], table: str
     table).  Within a range a record
     replaces the stored row when its ``loaded_at`` is later or equal; the
     merge keeps the latest version per key, so it does not depend on the
-    order batches arrive in.  Each batch's id is committed together with its
-    rows, and a batch already committed is skipped, so a rerun after a stop
-    resumes where it left off.
+    order batches arrive in.  Each batch's id, row count and checksum are
+    committed together with its rows, and a batch already committed with the
+    same content is skipped, so a rerun after a stop resumes where it left off.
+    A batch that has received records since, such as a load period that is
+    still open, is merged again.
     """
     done = store.markers(f"_{table}_batches")
     for batch_id, records in sorted(batches.items()):
-        if batch_id in done:
+        content = records.agg(F.count(F.lit(1)).alias("rows"),
+                              F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).alias("checksum")).first()
+        mark = f"{batch_id}:{content.rows}:{content.checksum}"
+        if mark in done:
             continue
         keyed = records.withColumn("bucket", F.floor(F.col(key) / bucket_width).cast("bigint"))
         touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
@@ -262,7 +270,7 @@ def upsert_batches(store: TableStore, batches: dict[str, DataFrame], table: str
         # One exchange by key range: the merge and the write of each range run
         # in one task, so every range gets one file.
         merged = current_transactions(keyed.repartition("bucket"), key=key, within=["bucket"])
-        store.publish_partitioned(table, merged, ["bucket"], markers={f"_{table}_batches": [batch_id]})
+        store.publish_partitioned(table, merged, ["bucket"], markers={f"_{table}_batches": [mark]})
 
 
 def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFrame]:

@@ -19,6 +19,9 @@ Partitioned tables keep one version per partition: replacing a few
 partitions writes only those, and every other partition keeps its files.
 Older versions are left in place for readers that are still using them;
 removing them is a storage-retention decision for the operator.
+
+A store has one writer at a time.  Each commit's version follows the latest
+one in the log, so the order of commits doesn't depend on the writers' clocks.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
     T.StructField("reset", T.BooleanType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("removed", T.BooleanType()),
 ])
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -64,31 +68,43 @@ class TableStore:
     def _log_dir(self) -> str:
         return f"{self.root}/_commits"
 
-    def _commit(self, rows: list[tuple[str, str, str, bool]]) -> None:
+    def next_version(self) -> str:
+        """A version name that sorts after every committed one, whatever this machine's clock says."""
+        log = self._log()
+        last = log.agg(F.max("version")).first()[0] if log is not None else None
+        own = new_version()
+        return own if last is None or own > last else f"{int(last.split('-')[0]) + 1:020d}-{own.split('-')[1]}"
+
+    def _commit(self, rows: list[tuple[str, str, str, bool]], removed: Sequence[tuple[str, str, str]] = ()) -> None:
+        """Append one commit record; ``removed`` names partitions that hold no rows any more."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        records = [(t, f, v, r, now) for t, f, v, r in rows]
+        records = [(t, f, v, r, now, False) for t, f, v, r in rows] + [(t, f, v, False, now, True) for t, f, v in removed]
         (self.spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_dir()))
 
     def _log(self) -> DataFrame | None:
+        """The commit log; None before the first commit.  A log that can't be read raises an error."""
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_dir())
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def _current(self, table: str) -> list[tuple[str, str]]:
         """(fragment, version) of the current version of every partition."""
         log = self._log()
         if log is None:
             return []
-        entries = log.where(F.col("table_name") == table).select("fragment", "version", "reset").collect()
+        entries = log.where(F.col("table_name") == table).select("fragment", "version", "reset", "removed").collect()
         resets = [e.version for e in entries if e.reset]
         floor = max(resets) if resets else ""
         latest: dict[str, str] = {}
+        removed = {(e.fragment, e.version) for e in entries if e.removed}
         for e in entries:
             if e.version >= floor and e.version > latest.get(e.fragment, ""):
                 latest[e.fragment] = e.version
-        return sorted(latest.items())
+        return sorted(latest.items() - removed)
 
     def tables(self) -> list[str]:
         log = self._log()
@@ -103,7 +119,7 @@ class TableStore:
 
     def stage(self, tables: dict[str, DataFrame], version: str | None = None) -> str:
         """Write whole-table versions without making them current."""
-        version = version or new_version()
+        version = version or self.next_version()
         for table, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{self._table_dir(table)}/v={version}")
         return version
@@ -137,7 +153,7 @@ class TableStore:
         one small file from every task.  Callers whose rows are already
         partitioned by the partition columns leave it off.
         """
-        version = version or new_version()
+        version = version or self.next_version()
         if rebalance:
             df = df.hint("rebalance", *partition_by)
         stamped = df.withColumn("v", F.lit(version))
@@ -221,3 +237,13 @@ class TableStore:
     def current_fragments(self, table: str) -> dict[str, str]:
         """Partition folder -> current version."""
         return {f: v for f, v in self._current(table) if f}
+
+
+def stored(df: DataFrame, root: str, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace ``table`` below ``root`` with the rows of ``df`` and return it as stored."""
+    store = TableStore(df.sparkSession, root)
+    if partition_by:
+        store.publish_partitioned(table, df, partition_by, replace_all=True)
+    else:
+        store.publish({table: df})
+    return store.read(table).select(*df.columns)

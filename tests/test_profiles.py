@@ -34,9 +34,10 @@ def test_ranking_ties_threshold_and_unknown_merchants(spark):
     fact = spark.createDataFrame(rows, "merchant_key long, is_chargeback boolean")
     merchants = spark.createDataFrame([(k, f"m{k}", "Retail") for k in [1, 2, 3, 4]],
                                       "merchant_key long, merchant_name string, business_category string")
-    got = [(r.merchant_key, r.chargeback_rate_pct, r.chargeback_rank)
+    got = [(r.merchant_key, r.chargeback_rate_pct, r.chargeback_rank, r.meets_minimum)
            for r in profiles.merchant_chargeback_ranking(fact, merchants, min_transactions=2).collect()]
-    assert got == [(1, Decimal("50.00"), 1), (2, Decimal("50.00"), 1), (3, Decimal("0.00"), 2)]
+    assert got == [(1, Decimal("50.00"), 1, True), (2, Decimal("50.00"), 1, True), (3, Decimal("0.00"), 2, True),
+                   (4, Decimal("100.00"), None, False)]
 
 
 def test_customer_profile_null_losses_and_missing_days(spark):

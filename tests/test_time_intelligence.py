@@ -95,3 +95,12 @@ def test_to_date_totals_restart_and_end_on_period_total(spark):
     qtd = {r.date: r.qtd_revenue for r in ti.qtd_revenue_daily(fact, dates).collect()}
     assert qtd[dt.date(2023, 3, 31)] == Decimal("68.00")
     assert qtd[dt.date(2023, 4, 1)] is None
+
+
+def test_null_group_keeps_its_revenue_and_earlier_periods(spark):
+    from paystar.operators.periods import _matched, shifted
+    grid = spark.createDataFrame([(None, 1), (None, 2), ("Fuel", 1)], "category string, period_index int")
+    totals = spark.createDataFrame([(None, 1, 5), (None, 2, 7)], "category string, period_index int, net_revenue int")
+    full = _matched(grid, totals, ["category"], "net_revenue")
+    rows = shifted(full, ["category"], 1, "net_revenue", "earlier").orderBy("category", "period_index").collect()
+    assert [tuple(r) for r in rows] == [(None, 1, 5, None), (None, 2, 7, 5), ("Fuel", 1, None, None)]

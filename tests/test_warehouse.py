@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from paystar.plans import marts, warehouse
+from paystar.plans import marts, reports, warehouse
 from paystar.sources.store import TableStore
 from paystar.sources.tables import read_raw_table, read_star
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, rows_of_spark
@@ -129,3 +129,56 @@ def test_incremental_refresh_moves_corrected_transactions(spark):
     rows = mart.where(F.col("transaction_id") == one.transaction_id).collect()
     assert [(r.year, r.month, r.date_key) for r in rows] == [(target.year, target.month, moved_to)]
     assert mart.count() == first.select("transaction_id").distinct().count()
+
+
+def test_upsert_applies_records_added_to_a_loaded_period(spark):
+    raw = read_raw_table(spark, data_dir("odd"), "fact_transactions")
+    store = fresh_store(spark)
+    half = raw.where("transaction_id % 2 = 0")
+    warehouse.upsert_batches(store, warehouse.load_month_batches(half))
+    warehouse.upsert_batches(store, warehouse.load_month_batches(raw))
+    assert store.read("transactions").count() == raw.select("transaction_id").distinct().count()
+
+
+def test_month_emptied_by_a_correction_leaves_the_mart(spark):
+    star = read_star(spark, data_dir("sf0.01"))
+    # One transaction alone in its month, then a made-up correction that moves it a year on.
+    one = star.fact.where("date_key = 10").limit(1)
+    moved = one.withColumn("date_key", F.lit(400).cast("bigint")).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 500 DAYS"))
+    record = spark.createDataFrame(one.collect(), star.fact.schema)
+    store = fresh_store(spark)
+    warehouse.refresh_fact_partitions(store, record, star.dates, full=True)
+    warehouse.refresh_fact_partitions(store, spark.createDataFrame(moved.collect(), star.fact.schema), star.dates, full=False)
+    assert [(r.year, r.month, r.date_key) for r in store.read("fct_transactions").collect()] == [(2024, 2, 400)]
+
+
+def test_unreadable_commit_log_raises(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert not store.exists("t")
+    store.publish({"t": spark.range(3)})
+    for path in (tmp_path / "store" / "_commits").glob("*.parquet"):
+        path.write_bytes(b"not parquet")  # made-up damage
+    for path in (tmp_path / "store" / "_commits").glob(".*.crc"):
+        path.unlink()
+    with pytest.raises(Exception):
+        store.publish({"t": spark.range(5)})
+    assert len(list((tmp_path / "store" / "t").iterdir())) == 1
+
+
+def test_commits_follow_each_other_whatever_the_clock(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.publish({"t": spark.range(3)})
+    monkeypatch.setattr("paystar.sources.store.time.time_ns", lambda: 5)
+    store.publish({"t": spark.range(8)})
+    assert store.read("t").count() == 8
+
+
+def test_summaries_and_role_datasets_are_stored(spark, tmp_path):
+    location = data_dir("sf0.01")
+    for _ in range(2):  # a rerun replaces the tables
+        summary = marts.run_agg_merchant_metrics(spark, location, str(tmp_path))
+        board = reports.run_role_kpi_board(spark, location, str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    assert store.read("agg_merchant_metrics").count() == summary.count() > 0
+    role = store.read_partitions("role_kpi_board", ["role=Germany"])
+    assert [r.role for r in role.collect()] == ["Germany"] and board.count() == 7
