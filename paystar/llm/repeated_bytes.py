@@ -71,6 +71,12 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return least[first], _mixed(windows[first], windows[last]) + (last - first).astype(np.uint64), first.astype(np.int32), last.astype(np.int32)
 
 
+def _lists(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
+    """A list of structs for each row, from its columns."""
+    fields = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*rows)], names)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(row[0]) for row in rows)]), pa.int32()), fields)
+
+
 def repeated_spans(documents: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
     """Rows (id, mark, spans): bytes of each text covered by strings that also stand in a document with a smaller id."""
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("mark"), F.col(text_column).alias("text"))
@@ -79,19 +85,21 @@ def repeated_spans(documents: DataFrame, id_column: str, text_column: str, lengt
     @F.arrow_udf("array<struct<anchor:long,run:long,first:int,last:int>>")
     def runs(texts: pa.Array) -> pa.Array:
         found = [anchored_runs(text.encode(), length) for text in texts.to_pylist()]
-        columns = [np.concatenate(column) for column in zip(*found)]
-        fields = pa.StructArray.from_arrays([pa.array(columns[0].view(np.int64)), pa.array(columns[1].view(np.int64)), *map(pa.array, columns[2:])],
-                                            ["anchor", "run", "first", "last"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(one[0]) for one in found)]), pa.int32()), fields)
+        return _lists([(anchor.view(np.int64), run.view(np.int64), *places) for anchor, run, *places in found], ["anchor", "run", "first", "last"])
 
     @F.arrow_udf("array<struct<low:long,high:long,first:int>>")
     def single(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        found = []
-        for text, own in zip(texts.to_pylist(), wanted.to_pylist()):
-            low, high = (window_hashes(text.encode(), length, seed).view(np.int64) for seed in (1, 3))
-            places = np.unique(np.concatenate([np.arange(one["first"], one["last"] + 1) for one in own]))
-            found.append([{"low": a, "high": b, "first": at} for a, b, at in zip(low[places].tolist(), high[places].tolist(), places.tolist())])
-        return pa.array(found, pa.list_(pa.struct({"low": pa.int64(), "high": pa.int64(), "first": pa.int32()})))
+        found, fields = [], wanted.flatten()
+        firsts, lasts = fields.field("first").to_numpy(), fields.field("last").to_numpy()
+        ends = np.cumsum([0, *wanted.value_lengths().to_pylist()])
+        for text, a, b in zip(texts.to_pylist(), ends, ends[1:]):
+            low, high = (window_hashes(text.encode(), length, seed) for seed in (1, 3))
+            borders = np.zeros(len(low) + 1, np.int32)
+            np.add.at(borders, firsts[a:b], 1)
+            np.add.at(borders, lasts[a:b] + 1, -1)
+            places = np.flatnonzero(np.cumsum(borders[:-1]))
+            found.append((low[places].view(np.int64), high[places].view(np.int64), places.astype(np.int32)))
+        return _lists(found, ["low", "high", "first"])
 
     places = rows.select("id", "mark", F.inline(runs("text")))
     by_anchor, by_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
