@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +37,9 @@ def saved(frame: DataFrame) -> DataFrame:
 def sha256(column: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of a string's UTF-8 bytes or of a binary value."""
     return F.sha2(column.cast("binary"), 256)
+
+
+def struct_lists(rows: list[Sequence[np.ndarray]], names: list[str]) -> pa.Array:
+    """A list of structs for each row, from the row's columns."""
+    fields = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*rows)], names)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(row[0]) for row in rows)]), pa.int32()), fields)

@@ -9,14 +9,18 @@ where an anchor occurs with different surroundings, are single windows compared.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.common import read_table, saved, sha256
+from paystar.llm.common import read_table, saved, sha256, struct_lists
 
 ANCHOR = 20
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
 SPANS = "array<struct<begin:int,end:int>>"
 
 
@@ -30,21 +34,22 @@ def _mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return found
 
 
-def window_hashes(text: bytes, length: int, seed: int = 1) -> np.ndarray:
-    """A 64-bit hash of every string of ``length`` bytes in the text."""
-    if len(text) < length:
-        return np.empty(0, np.uint64)
-    power = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)[np.frombuffer(text, np.uint8)]
-    size, done, found = 1, 0, None
-    while True:  # strings of 1, 2, 4, ... bytes, joined as the binary digits of the length ask
-        if length & size:
-            part = power[done:]
-            found = part if found is None else _mixed(found[:len(part)], part)
-            done += size
-        if done == length:
-            return found[:len(text) - length + 1]
-        power = _mixed(power[:-size], power[size:])
-        size *= 2
+@cache
+def _letters(seed: int) -> np.ndarray:
+    """A random number for every byte."""
+    return np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64)
+
+
+def window_hashes(text: bytes, lengths: list[int], seed: int = 1) -> list[np.ndarray]:
+    """For each of ``lengths``, a 64-bit hash of every string of so many bytes in the text.
+
+    The hash is a polynomial in FACTOR with a random number for each byte: the
+    difference of two running sums, brought to the same power.
+    """
+    powers = np.full(len(text), FACTOR).cumprod()
+    sums = np.concatenate([[np.uint64(0)], (_letters(seed)[np.frombuffer(text, np.uint8)] * powers).cumsum()])
+    back = np.full(len(text), INVERSE).cumprod()
+    return [(sums[length:] - sums[:-length]) * back[:len(text) - length + 1] if len(text) >= length else back[:0] for length in lengths]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,10 +63,9 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with a common anchor: hash of the anchor, hash of the run, first and last window."""
-    windows = window_hashes(text, length)
+    windows, grams = window_hashes(text, [length, ANCHOR])
     if not len(windows):
         return windows, windows, np.empty(0, np.int32), np.empty(0, np.int32)
-    grams = window_hashes(text, ANCHOR, seed=2)
     least = _sliding(grams, length - ANCHOR + 1, np.minimum)
     changes = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     # In periodic text a run can be long; in parts of up to ``length`` windows, the first and the last show all bytes.
@@ -71,12 +75,6 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return least[first], _mixed(windows[first], windows[last]) + (last - first).astype(np.uint64), first.astype(np.int32), last.astype(np.int32)
 
 
-def _lists(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.Array:
-    """A list of structs for each row, from its columns."""
-    fields = pa.StructArray.from_arrays([pa.array(np.concatenate(column)) for column in zip(*rows)], names)
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(row[0]) for row in rows)]), pa.int32()), fields)
-
-
 def repeated_spans(documents: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
     """Rows (id, mark, spans): bytes of each text covered by strings that also stand in a document with a smaller id."""
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("mark"), F.col(text_column).alias("text"))
@@ -85,7 +83,7 @@ def repeated_spans(documents: DataFrame, id_column: str, text_column: str, lengt
     @F.arrow_udf("array<struct<anchor:long,run:long,first:int,last:int>>")
     def runs(texts: pa.Array) -> pa.Array:
         found = [anchored_runs(text.encode(), length) for text in texts.to_pylist()]
-        return _lists([(anchor.view(np.int64), run.view(np.int64), *places) for anchor, run, *places in found], ["anchor", "run", "first", "last"])
+        return struct_lists([(anchor.view(np.int64), run.view(np.int64), *places) for anchor, run, *places in found], ["anchor", "run", "first", "last"])
 
     @F.arrow_udf("array<struct<low:long,high:long,first:int>>")
     def single(texts: pa.Array, wanted: pa.Array) -> pa.Array:
@@ -93,13 +91,13 @@ def repeated_spans(documents: DataFrame, id_column: str, text_column: str, lengt
         firsts, lasts = fields.field("first").to_numpy(), fields.field("last").to_numpy()
         ends = np.cumsum([0, *wanted.value_lengths().to_pylist()])
         for text, a, b in zip(texts.to_pylist(), ends, ends[1:]):
-            low, high = (window_hashes(text.encode(), length, seed) for seed in (1, 3))
+            low, high = (window_hashes(text.encode(), [length], seed)[0] for seed in (1, 2))
             borders = np.zeros(len(low) + 1, np.int32)
             np.add.at(borders, firsts[a:b], 1)
             np.add.at(borders, lasts[a:b] + 1, -1)
             places = np.flatnonzero(np.cumsum(borders[:-1]))
             found.append((low[places].view(np.int64), high[places].view(np.int64), places.astype(np.int32)))
-        return _lists(found, ["low", "high", "first"])
+        return struct_lists(found, ["low", "high", "first"])
 
     places = rows.select("id", "mark", F.inline(runs("text")))
     by_anchor, by_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
