@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from paystar.functions.money import rate, row_net_revenue
+from paystar.functions.money import count_where, rate, row_net_revenue
 
 
 def net_revenue() -> Column:
@@ -25,12 +25,12 @@ def total_interchange() -> Column:
 
 def fraud_rate() -> Column:
     """Fraud rows (``fraud_loss > 0``) over all rows."""
-    return rate(F.count_if(F.col("fraud_loss") > 0), F.count(F.lit(1)))
+    return rate(count_where(F.col("fraud_loss") > 0), F.count(F.lit(1)))
 
 
 def chargeback_rate() -> Column:
     """Disputed rows over all rows."""
-    return rate(F.count_if(F.col("is_chargeback")), F.count(F.lit(1)))
+    return rate(count_where(F.col("is_chargeback")), F.count(F.lit(1)))
 
 
 def partial_measures() -> list[Column]:

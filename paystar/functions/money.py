@@ -68,8 +68,8 @@ def guarded_change(current: Column, base: Column) -> Column:
 
 
 def count_where(condition: Column) -> Column:
-    """Number of rows where ``condition`` is true."""
-    return F.count_if(condition)
+    """Number of rows where ``condition`` is true; NULL (blank) when there is none."""
+    return F.nullif(F.count_if(condition), F.lit(0))
 
 
 def money_label(value: Column) -> Column:

@@ -8,12 +8,19 @@ merchant's country to the role name ignoring case; white space counts, so
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystar.operators.joins import restrict_to
+from paystar.sources.tables import Star
+
+# Key through which each dimension of the star meets the fact.
+DIMENSION_KEYS = {"customers": "customer_key", "cards": "card_key", "merchants": "merchant_key",
+                  "banks": "bank_key", "schemes": "scheme_key", "dates": "date_key"}
 
 # The six regional roles: each sees the merchants of one country.
 ROLES = ["Bulgaria", "France", "Germany", "Italy", "Netherlands", "Spain"]
@@ -54,13 +61,15 @@ def apply_roles(fact: DataFrame, merchants: DataFrame, roles: list[str] | None)
     return restrict_to(fact, role_merchants(merchants, roles).select("merchant_key"), "merchant_key")
 
 
-def slice_fact(fact: DataFrame, slices: list[tuple[DataFrame, str, Column]]) -> DataFrame:
-    """Narrow the fact by dimension predicates combined with AND.
+def slice_star(star: Star, slices: Mapping[str, Column]) -> Star:
+    """The star narrowed by dimension predicates combined with AND, as in
+    ``{"cards": F.col("card_type") == "premium"}``.
 
-    Each slice is ``(dimension, key, predicate)``: the dimension is filtered,
-    then the fact keeps rows whose key is among the remaining dimension keys.
+    Each dimension is filtered, then the fact keeps the rows whose key is among
+    the remaining dimension keys; other dimensions stay as they are.
     """
-    out = fact
-    for dim, key, predicate in slices:
-        out = restrict_to(out, dim.where(predicate).select(key), key)
-    return out
+    narrowed = {name: getattr(star, name).where(predicate) for name, predicate in slices.items()}
+    fact = star.fact
+    for name, dimension in narrowed.items():
+        fact = restrict_to(fact, dimension.select(DIMENSION_KEYS[name]), DIMENSION_KEYS[name])
+    return replace(star, fact=fact, **narrowed)

@@ -27,9 +27,6 @@ from paystar.sources.tables import STAR_FIELDS, Star, read_star
 # Card statuses the card mart accepts, compared exactly.
 ACCEPTED_CARD_STATUSES = ["active", "frozen", "cancelled", "expired"]
 
-# Dimension mart checked by each fact foreign key, and that mart's key.
-MART_PARENTS = {fk: (dim, fk) for fk, dim in FOREIGN_KEYS.items()}
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

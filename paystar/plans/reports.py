@@ -10,6 +10,8 @@ per key with ``partial_measures`` and only then join the dimension.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from paystar.functions.measures import (active_cards_count, chargeback_rate, com
 from paystar.functions.money import money_label, percent, percent_label, percent_of_money, row_net_revenue
 from paystar.operators.current import current_transactions
 from paystar.operators.joins import attach, distinct_rows, restrict_to
-from paystar.operators.slicing import ROLES, apply_roles, role_merchants, role_of
+from paystar.operators.slicing import ROLES, role_merchants, role_of, slice_star
+from paystar.operators.summaries import summarize
 from paystar.plans import marts, staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_of_money_sql, percent_sql, rate_sql
 from paystar.session import scratch_path
@@ -87,13 +90,10 @@ def merchant_detail(fact: DataFrame, merchants: DataFrame, cards: DataFrame, dis
             .select(name.alias("merchant_display_name"), *HEADLINE, "active_cards"))
 
 
-def measure_matrix(fact: DataFrame, merchants: DataFrame, dates: DataFrame) -> DataFrame:
+def measure_matrix(star: Star) -> DataFrame:
     """All transaction measures per business category and calendar month."""
-    calendar = marts.dim_date(staging.stg_dates(dates))
-    per_key = _per_key(fact, "merchant_key", "date_key")
-    per_key = attach(per_key, merchants, "merchant_key", ["business_category"])
-    per_key = attach(per_key, calendar, "date_key", ["transaction_year_month"])
-    return _measures(per_key.groupBy("business_category", "transaction_year_month"),
+    labelled = replace(star, dates=marts.dim_date(staging.stg_dates(star.dates)))
+    return summarize(labelled, {"merchants": ["business_category"], "dates": ["transaction_year_month"]},
                      ["transactions", "net_revenue", "total_interchange", "fraud_rate", "chargeback_rate"])
 
 
@@ -166,39 +166,31 @@ def role_reconciliation(fact: DataFrame, merchants: DataFrame) -> DataFrame:
     )
 
 
-def slice_measures(fact: DataFrame, cards: DataFrame, dates: DataFrame) -> DataFrame:
+def slice_measures(star: Star) -> DataFrame:
     """Headline measures for premium cards on weekend days.
 
-    The weekend slice (a calendar filter) is applied first by a semi-join,
-    broadcast when the planner finds the day set small; the rows are then
-    reduced per card before meeting the card table, so the card join sees one
-    row per card.  Active cards count only
-    premium cards: the card slice narrows the card measure, the date slice not.
+    The weekend slice narrows the transactions first, as the planner can
+    broadcast the few days; the card slice then meets one row per card.  Active
+    cards count only premium cards: the card slice narrows the card measure, the
+    date slice not.
     """
     premium = F.col("card_type") == F.lit("premium")
-    weekend_days = dates.where(F.col("is_weekend")).select("date_key")
-    on_weekends = restrict_to(fact, weekend_days, "date_key")
-    per_card = restrict_to(_per_key(on_weekends, "card_key"), cards.where(premium).select("card_key"), "card_key")
-    out = _measures(per_card, HEADLINE)
-    return out.withColumn("active_cards", active_cards(cards.where(premium)).scalar())
-
+    weekends = slice_star(star, {"dates": F.col("is_weekend")})
+    return (summarize(weekends, {}, HEADLINE, {"cards": premium})
+            .withColumn("active_cards", active_cards(star.cards.where(premium)).scalar()))
 
-def _profile(fact: DataFrame, dim: DataFrame, key: str, attributes: list[str], names: list[str]) -> DataFrame:
-    per_key = attach(_per_key(fact, key), dim, key, attributes)
-    return _measures(per_key.groupBy(*attributes), names)
 
-
-def blocked_customer_exposure(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def blocked_customer_exposure(star: Star) -> DataFrame:
     """Measures by customer block status and reason."""
-    profile = distinct_rows(customers.select("customer_key", "is_blocked", "block_reason"))
-    return _profile(fact, profile, "customer_key", ["is_blocked", "block_reason"],
-                    ["transactions", "total_amount", "net_revenue", "fraud_rate", "chargeback_rate"])
+    profiles = distinct_rows(star.customers.select("customer_key", "is_blocked", "block_reason"))
+    return summarize(replace(star, customers=profiles), {"customers": ["is_blocked", "block_reason"]},
+                     ["transactions", "total_amount", "net_revenue", "fraud_rate", "chargeback_rate"])
 
 
-def card_profile_measures(fact: DataFrame, cards: DataFrame) -> DataFrame:
+def card_profile_measures(star: Star) -> DataFrame:
     """Measures by card type, network and currency (amounts summed as stored)."""
-    return _profile(fact, cards, "card_key", ["card_type", "card_network", "currency"],
-                    ["transactions", "total_amount", "net_revenue", "fraud_rate", "chargeback_rate"])
+    return summarize(star, {"cards": ["card_type", "card_network", "currency"]},
+                     ["transactions", "total_amount", "net_revenue", "fraud_rate", "chargeback_rate"])
 
 
 def issuer_bank_measures(fact: DataFrame, banks: DataFrame) -> DataFrame:
@@ -269,6 +261,11 @@ def _current(star: Star) -> DataFrame:
     return current_transactions(star.fact)
 
 
+def _current_star(spark: SparkSession, location: str) -> Star:
+    star = read_star(spark, location)
+    return replace(star, fact=_current(star))
+
+
 def run_executive_kpis(spark: SparkSession, location: str) -> DataFrame:
     star = read_star(spark, location)
     return executive_kpis(_current(star), star.cards)
@@ -305,8 +302,7 @@ def run_merchant_detail(spark: SparkSession, location: str, merchant_display_nam
 
 
 def run_measure_matrix(spark: SparkSession, location: str) -> DataFrame:
-    star = read_star(spark, location)
-    return measure_matrix(_current(star), star.merchants, star.dates)
+    return measure_matrix(_current_star(spark, location))
 
 
 def run_column_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -331,18 +327,15 @@ def run_role_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_slice_measures(spark: SparkSession, location: str) -> DataFrame:
-    star = read_star(spark, location)
-    return slice_measures(_current(star), star.cards, star.dates)
+    return slice_measures(_current_star(spark, location))
 
 
 def run_blocked_customer_exposure(spark: SparkSession, location: str) -> DataFrame:
-    star = read_star(spark, location)
-    return blocked_customer_exposure(_current(star), star.customers)
+    return blocked_customer_exposure(_current_star(spark, location))
 
 
 def run_card_profile_measures(spark: SparkSession, location: str) -> DataFrame:
-    star = read_star(spark, location)
-    return card_profile_measures(_current(star), star.cards)
+    return card_profile_measures(_current_star(spark, location))
 
 
 def run_issuer_bank_measures(spark: SparkSession, location: str) -> DataFrame:
@@ -368,8 +361,7 @@ def run_top_merchants_by_net_revenue_key(spark: SparkSession, location: str) ->
 def run_role_top_merchant_names(spark: SparkSession, location: str, role: str = "Bulgaria") -> DataFrame:
     """The top chart as one regional role sees it."""
     star = read_star(spark, location)
-    merchants = role_merchants(star.merchants, [role])
-    return top_merchant_names(apply_roles(_current(star), star.merchants, [role]), merchants)
+    return top_merchant_names(_current(star), role_merchants(star.merchants, [role]))
 
 
 # --- DuckDB statements stating what each dataset holds -------------------------

@@ -7,11 +7,11 @@ instead of shipping its rows to one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import matched
+from paystar.operators.joins import attach, matched
 from paystar.sources.tables import read_star
 
 
@@ -24,24 +24,35 @@ def approx_distinct_cards_per_merchant_month(fact: DataFrame, merchants: DataFra
     where the estimate equals the distinct count unless two 26-bit hashes
     collide.  NULL card keys are not cards.
     """
-    rows = matched(fact, merchants, "merchant_key")
-    rows = rows.join(dates.select("date_key", "year", "month"), "date_key", "inner")
-    return (rows.groupBy("merchant_key", "year", "month")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_key", lg_config_k)).alias("approx_cards")))
+    rows = fact.join(dates.select("date_key", "year", "month"), "date_key", "inner")
+    counts = (rows.groupBy("merchant_key", "year", "month")
+              .agg(F.hll_sketch_estimate(F.hll_sketch_agg("card_key", lg_config_k)).alias("approx_cards")))
+    return matched(counts, merchants, "merchant_key")
 
 
-def amount_quantiles_by_category(fact: DataFrame, merchants: DataFrame, accuracy: int = 10000) -> DataFrame:
+def amount_quantiles_by_category(fact: DataFrame, merchants: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of the amount per category.
 
-    Greenwald-Khanna summaries with ``accuracy`` 10000: each returned amount is
-    a real amount whose rank is within n / 10000 of the exact rank.  The row
-    count is exact.
+    KLL sketches (Apache DataSketches) of the amounts in cents are built per
+    merchant and merged per category, so transactions never meet the merchant
+    table.  With ``k`` 2000, each returned amount is a real amount whose rank is
+    within about 0.2% of the exact rank.  The row count is exact.
     """
-    rows = fact.join(merchants.select("merchant_key", "business_category"), "merchant_key", "inner")
-    quantiles = F.percentile_approx("transaction_amount", [0.5, 0.9, 0.99], accuracy)
-    out = rows.groupBy("business_category").agg(F.count(F.lit(1)).alias("transactions"), quantiles.alias("_q"))
-    return out.select("business_category", "transactions",
-                      *[F.col("_q")[i].cast("decimal(10,2)").alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+    cents = (F.col("transaction_amount") * 100).cast("bigint")
+    per_merchant = fact.groupBy("merchant_key").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count("transaction_amount").alias("_amounts"),
+        F.kll_sketch_agg_bigint(cents, k).alias("_sketch"))
+    merged = (attach(per_merchant, merchants, "merchant_key", ["business_category"], how="inner")
+              .groupBy("business_category")
+              .agg(F.sum("_rows").alias("transactions"), F.sum("_amounts").alias("_amounts"),
+                   F.kll_merge_agg_bigint("_sketch", k).alias("_sketch")))
+
+    def quantile(share: float) -> Column:
+        value = F.kll_sketch_get_quantile_bigint("_sketch", F.lit(share))
+        return F.when(F.col("_amounts") > 0, (value.cast("decimal(20,0)") / 100).cast("decimal(10,2)"))
+
+    return merged.select("business_category", "transactions", quantile(0.5).alias("p50"),
+                         quantile(0.9).alias("p90"), quantile(0.99).alias("p99"))
 
 
 def run_approx_distinct_cards_per_merchant_month(spark: SparkSession, location: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.money import guarded_change
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import matched
+from paystar.operators.joins import attach, matched
 from paystar.operators.periods import (on_calendar, period_totals, same_day_last_year_values, shifted,
                                        to_date_total)
 from paystar.operators.slicing import apply_roles
@@ -91,11 +91,15 @@ def quarterly_previous_month_revenue(fact: DataFrame, dates: DataFrame) -> DataF
                       guarded_change(F.col("net_revenue"), F.col("prev_month_revenue")).alias("mom_change"))
 
 
+def _pooled(totals: DataFrame, *by: str) -> DataFrame:
+    """Period totals of merchants added up, per ``by``."""
+    return totals.groupBy(*by, "period_index").agg(F.sum("net_revenue").cast("decimal(22,2)").alias("net_revenue"))
+
+
 def merchant_monthly_mom(fact: DataFrame, merchants: DataFrame, dates: DataFrame) -> DataFrame:
     """Previous-calendar-month revenue and guarded change for every merchant
     with data and every calendar month, empty months included."""
-    rows = matched(fact, merchants, "merchant_key")
-    totals = period_totals(rows, dates, "month", by=["merchant_key"])
+    totals = matched(period_totals(fact, dates, "month", by=["merchant_key"]), merchants, "merchant_key")
     grid = on_calendar(totals, dates, "month", groups=totals, by=["merchant_key"])
     out = shifted(grid, ["merchant_key"], 1, "net_revenue", "prev_month_revenue")
     return out.select("merchant_key", "year", "month", "net_revenue", "prev_month_revenue",
@@ -105,8 +109,8 @@ def merchant_monthly_mom(fact: DataFrame, merchants: DataFrame, dates: DataFrame
 def category_quarterly_yoy(fact: DataFrame, merchants: DataFrame, dates: DataFrame) -> DataFrame:
     """Net revenue per business category and calendar quarter beside the same
     quarter a year earlier, with the guarded change."""
-    rows = fact.join(merchants.select("merchant_key", "business_category"), "merchant_key", "inner")
-    totals = period_totals(rows, dates, "quarter", by=["business_category"])
+    totals = _pooled(attach(period_totals(fact, dates, "quarter", by=["merchant_key"]), merchants, "merchant_key",
+                            ["business_category"], how="inner"), "business_category")
     grid = on_calendar(totals, dates, "quarter", groups=totals, by=["business_category"])
     out = shifted(grid, ["business_category"], 4, "net_revenue", "py_revenue")
     return out.select("business_category", "year", "quarter", "net_revenue", "py_revenue",
@@ -117,8 +121,8 @@ def role_monthly_time_intelligence(fact: DataFrame, merchants: DataFrame, dates:
                                    role: str = "Bulgaria") -> DataFrame:
     """One role's monthly net revenue with previous-month, prior-year and
     change figures (month-to-date at month end is the month's total)."""
-    rows = apply_roles(fact, merchants, [role])
-    months = monthly_series(rows, dates)
+    totals = apply_roles(period_totals(fact, dates, "month", by=["merchant_key"]), merchants, [role])
+    months = on_calendar(_pooled(totals), dates, "month")
     months = shifted(months, [], 1, "net_revenue", "prev_month_revenue")
     months = shifted(months, [], 12, "net_revenue", "py_revenue")
     return months.select("year", "month", "net_revenue", "prev_month_revenue", "py_revenue",

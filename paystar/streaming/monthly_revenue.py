@@ -19,6 +19,8 @@ still replaces the original.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from paystar.operators.current import current_transactions
 from paystar.schemas import FACT_TRANSACTIONS
 from paystar.session import scratch_path
 from paystar.sources.store import TableStore, new_version
-from paystar.sources.tables import read_raw_table, table_path
+from paystar.sources.tables import read_raw_table
 
 STATE_TABLE = "current_records"
 CHANGES_TABLE = "monthly_changes"
@@ -125,8 +127,8 @@ def run_streaming_monthly_revenue(spark: SparkSession, location: str, output: st
     root = output or scratch_path(spark, "streaming_monthly_revenue", new_version())
     store = TableStore(spark, f"{root}/tables")
     dates = read_raw_table(spark, location, "dim_date")
-    # A file stream reads a folder or a glob; the glob picks the fact file alone.
-    source = table_path(location, "fact_transactions").replace(".parquet", "*.parquet")
+    # A file stream reads a folder or a glob; this glob matches the fact table alone.
+    source = os.path.join(location, "fact_transactions[.]parquet")
     start_monthly_revenue(spark, source, dates, store, f"{root}/checkpoint").awaitTermination()
     return store.read(TOTALS_TABLE)
 

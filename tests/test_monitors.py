@@ -3,6 +3,7 @@ bounds where approximate."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -81,7 +82,8 @@ def _brute_force_anomalies(location, weeks=8, threshold=3.0, min_history=4):
         for key in ("transactions", "net"):
             values = pd.Series([h[key] for h in history], dtype=float)
             sd = values.std(ddof=1)
-            if sd > 0 and abs((row[key] - values.mean()) / sd) > threshold:
+            constant = values.min() == values.max()
+            if row[key] != values.min() if constant else abs((row[key] - values.mean()) / sd) > threshold:
                 flagged.add(pd.Timestamp(row["date"]).date())
     return flagged
 
@@ -92,3 +94,14 @@ def test_anomaly_monitor_matches_brute_force(spark):
     flagged = {r.date for r in got.where("is_anomaly").collect()}
     assert got.count() == 731
     assert flagged == _brute_force_anomalies(location)
+
+
+def test_change_after_a_constant_history_is_an_anomaly(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(weeks=week) for week in range(8)]
+    dates = spark.createDataFrame([(i, d, d.day, d.month, 1, d.year, False) for i, d in enumerate(days)],
+                                  "date_key long, date date, day int, month int, quarter int, year int, is_weekend boolean")
+    rows = [(i,) for i in range(7) for _ in range(10)] + [(7,)] * 11
+    fact = spark.createDataFrame(rows, "date_key long").selectExpr(
+        "date_key", *[f"cast({v} as decimal(10,2)) as {c}" for c, v in (("interchange_fee", 0.1), ("scheme_fee", 0), ("fraud_loss", 0))])
+    found = monitors.volume_anomaly_monitor(fact, dates).orderBy("date").collect()
+    assert [r.is_anomaly for r in found] == [False] * 7 + [True]

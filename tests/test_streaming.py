@@ -42,3 +42,14 @@ def test_batches_in_load_order_restart_and_replay(spark):
     # Replaying an already committed batch is skipped.
     mr.apply_batch(store, fact, 0, dates)
     assert_rows_match(rows_of_spark(mr.monthly_totals(store.read(mr.CHANGES_TABLE))), expected)
+
+
+def test_neighbouring_files_are_ignored(spark):
+    root = tempfile.mkdtemp(prefix="paystar-test.parquet-")
+    for name in ("fact_transactions", "dim_date"):
+        read_raw_table(spark, data_dir("odd"), name).write.parquet(f"{root}/{name}.parquet")
+    expected = rows_of_spark(mr.run_streaming_monthly_revenue(spark, root))
+    moved = read_raw_table(spark, root, "fact_transactions").withColumn("transaction_id", F.col("transaction_id") + 10**9)
+    moved.write.parquet(f"{root}/fact_transactions_old.parquet")
+    assert expected
+    assert_rows_match(rows_of_spark(mr.run_streaming_monthly_revenue(spark, root)), expected)
