@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm import bpe, decontamination, langid, secrets, simhash
-from paystar.llm.common import read_table, tokenizer_file
+from paystar.llm.common import read_table, saved, tokenizer_file
 from paystar.session import scratch_path
 
 
@@ -25,9 +25,16 @@ def identified_language(spark: SparkSession, documents: DataFrame, location: str
 
 
 def one_of_near_copies(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group whose fingerprints are linked."""
-    groups = simhash.near_duplicates(documents, shingle=3, max_bits=2)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keeps one document of each group whose fingerprints are linked: that with the smallest id.
+
+    Ids may be missing or repeated.  A missing id counts as the largest, and of
+    rows with the same id one is kept.
+    """
+    numbered = saved(documents.withColumn("_row", F.monotonically_increasing_id()))
+    ordered = numbered.withColumn("_order", F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row"))
+    groups = simhash.near_duplicates(ordered, "_order", shingle=3, max_bits=2)
+    kept = groups.where("_order._row = component_id._row").select("_order._row")
+    return numbered.join(kept, "_row", "left_semi").select(documents.columns)
 
 
 def without_benchmarks(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
@@ -38,9 +45,9 @@ def without_benchmarks(spark: SparkSession, documents: DataFrame, location: str)
 
 def without_secrets(spark: SparkSession, documents: DataFrame, location: str) -> DataFrame:
     """Blacks out secrets; the documents stay."""
-    found = secrets.find_secrets(documents).select("doc_id", F.concat("known", "learned").alias("_spans")).where(F.size("_spans") > 0)
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(secrets.redact("text", "_spans"))
-    cleaned = documents.join(found, "doc_id", "left").withColumn("text", text)
+    # The whole row takes the place of the id, so that missing and repeated ids do no harm.
+    found = secrets.find_secrets(documents.select(F.struct("*").alias("_row"), "text"), "_row")
+    cleaned = found.select("_row.*", F.concat("known", "learned").alias("_spans")).withColumn("text", secrets.redact("text", "_spans"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType)).select(documents.columns)
 
 
