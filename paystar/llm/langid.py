@@ -9,20 +9,20 @@ are learned by expectation maximisation over the same segmentations.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.llm.bpe import read_ranks
-from paystar.llm.common import read_table, tokenizer_file
+from paystar.llm.common import read_table, saved, tokenizer_file
 
 # Runs of letters; a longer run counts as several words, so that no probability underflows.
 WORDS = re.compile(r"[^\W\d_]{1,24}")
-LONGEST_PIECE = 6
 LEAST = 1e-10
 UNDETERMINED = "und"
 
@@ -35,7 +35,7 @@ def words_of(text: str | None) -> list[str]:
 def vocabulary_pieces(tokens: Iterable[bytes]) -> list[str]:
     """Letter pieces of a byte-level vocabulary; a leading space marks the beginning of a word."""
     texts = (token.decode("utf-8", "ignore") for token in tokens)
-    return sorted({text for text in texts if len(text) <= LONGEST_PIECE and re.fullmatch(r" ?[^\W\d_]+", text) and text == text.lower()})
+    return sorted({text for text in texts if re.fullmatch(r" ?[^\W\d_]{1,24}", text) and text == text.lower()})
 
 
 class PieceModel:
@@ -43,7 +43,8 @@ class PieceModel:
 
     def __init__(self, pieces: list[str], languages: list[str], remembered: int = 400_000):
         self.languages, self.remembered = languages, remembered
-        keys = [self._keys(np.array([*map(ord, piece)], np.int64), len(piece))[0] for piece in pieces]
+        self.longest = max(map(len, pieces), default=1)
+        keys = [[*self._keys(np.array([*map(ord, piece)], np.int64), len(piece))][-1][0] for piece in pieces]
         self.index = pd.Index(np.array(keys, np.int64))
         # The last row is for a letter outside the vocabulary.
         self.chances = np.full((len(pieces) + 1, len(languages)), 1 / (len(pieces) + 1))
@@ -51,23 +52,23 @@ class PieceModel:
         self.scores = np.empty((0, len(languages)))
 
     @staticmethod
-    def _keys(codes: np.ndarray, length: int) -> np.ndarray:
-        """A 64-bit key for each run of ``length`` code points."""
-        keys = np.full(len(codes) - length + 1, length, np.int64)
-        for i in range(length):
-            keys = keys * 6364136223846793005 + codes[i:len(codes) - length + 1 + i] + 1442695040888963407
-        return keys
+    def _keys(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+        """64-bit keys of the runs of one code point, then of two, and so on up to ``longest``."""
+        keys = np.zeros(len(codes) - longest + 1, np.int64)
+        for i in range(longest):
+            keys = keys * 6364136223846793005 + codes[i:len(keys) + i] + 1442695040888963407
+            yield keys
 
     def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
         """Depth of each place between letters, the places where words end, and the piece that begins at each place, by length."""
-        codes = np.frombuffer(("\n".join(f" {word}" for word in words) + "\n" * LONGEST_PIECE).encode("utf-32-le"), np.uint32).astype(np.int64)
+        codes = np.frombuffer(("\n".join(f" {word}" for word in words) + "\n" * self.longest).encode("utf-32-le"), np.uint32).astype(np.int64)
         ends = np.cumsum([len(word) + 2 for word in words]) - 1
         begins = np.concatenate([[0], ends[:-1] + 1])
         depth = np.zeros(ends[-1] + 1, np.int64)
         depth[:] = np.arange(len(depth)) - np.repeat(begins, ends - begins + 1)
         pieces = {}
-        for length in range(1, LONGEST_PIECE + 1):
-            found = self.index.get_indexer(self._keys(codes, length)[:len(depth)])
+        for length, keys in enumerate(self._keys(codes, self.longest), 1):
+            found = self.index.get_indexer(keys)
             if length == 1:
                 found = np.where((found < 0) & (codes[:len(depth)] != 10), len(self.chances) - 1, found)
             pieces[length] = found.astype(np.int32)
@@ -81,7 +82,7 @@ class PieceModel:
         borders = np.searchsorted(depth[by_depth], np.arange(depth.max() + 2))
         for at in range(1, depth.max() + 1):
             places = by_depth[borders[at]:borders[at + 1]]
-            for length in range(1, min(at, LONGEST_PIECE) + 1):
+            for length in range(1, min(at, self.longest) + 1):
                 piece = pieces[length][places - length]
                 to = places[piece >= 0]
                 total[to] += total[to - length] * self.chances[piece[piece >= 0]]
@@ -94,25 +95,28 @@ class PieceModel:
         depth, ends, pieces = self._lattice(words)
         return np.log(self._forward(depth, pieces)[ends])
 
-    def learn(self, words: list[str], counts: np.ndarray, rounds: int = 6) -> None:
-        """Expectation maximisation over all segmentations; ``counts`` has a row per word, a column per language."""
+    def expected_pieces(self, words: list[str], counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in each language over all segmentations; ``counts`` has a row per word, a column per language."""
         depth, ends, pieces = self._lattice(words)
-        order = [np.flatnonzero(depth == at) for at in range(depth.max() + 1)]
-        for _ in range(rounds):
-            forward = self._forward(depth, pieces)
-            backward = np.zeros_like(forward)
-            backward[ends] = counts / forward[ends]
-            expected = np.zeros_like(self.chances)
-            for places in order[::-1]:
-                for length in range(1, LONGEST_PIECE + 1):
-                    piece = pieces[length][places]
-                    at = places[(piece >= 0) & (places + length < len(depth))]
-                    piece = pieces[length][at]
-                    share = self.chances[piece] * backward[at + length]
-                    backward[at] += share
-                    for k in range(len(self.languages)):
-                        expected[:, k] += np.bincount(piece, forward[at, k] * share[:, k], len(expected))
-            self.chances = np.maximum((expected + 0.01) / (expected + 0.01).sum(0), LEAST)
+        forward = self._forward(depth, pieces)
+        backward = np.zeros_like(forward)
+        backward[ends] = counts / forward[ends]
+        expected = np.zeros_like(self.chances)
+        for at_depth in range(depth.max(), -1, -1):
+            places = np.flatnonzero(depth == at_depth)
+            for length in range(1, self.longest + 1):
+                piece = pieces[length][places]
+                at = places[(piece >= 0) & (places + length < len(depth))]
+                piece = pieces[length][at]
+                share = self.chances[piece] * backward[at + length]
+                backward[at] += share
+                for k in range(len(self.languages)):
+                    expected[:, k] += np.bincount(piece, forward[at, k] * share[:, k], len(expected))
+        return expected
+
+    def learn(self, expected: np.ndarray) -> None:
+        """Takes the expected counts of pieces for their probabilities."""
+        self.chances = np.maximum((expected + 0.01) / (expected + 0.01).sum(0), LEAST)
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Most probable language of each text and its posterior probability."""
@@ -136,13 +140,15 @@ class PieceModel:
 
 
 def train(labelled: DataFrame, pieces: list[str], id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang",
-          texts_per_language: int = 500, words_per_language: int = 15_000) -> PieceModel:
+          texts_per_language: int = 1_000, words_per_language: int = 50_000, rounds: int = 6) -> PieceModel:
     """Learns from about ``texts_per_language`` texts of each language, chosen by a hash of their id.
 
-    Of their words, the ``words_per_language`` most frequent for each language
-    are used.  Rows without a language or text teach nothing; without any
+    Of their words, the ``words_per_language`` most frequent of each language
+    are used.  Tasks count the expected pieces of each round of expectation
+    maximisation, so the words never meet in one process.  Rows without a language or text teach nothing; without any
     labelled row the model knows no language.
     """
+    spark = labelled.sparkSession
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
     totals = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not totals:
@@ -154,15 +160,41 @@ def train(labelled: DataFrame, pieces: list[str], id_column: str = "doc_id", tex
         return pa.array([words_of(text) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word"))
     counted = (sample.select("lang", F.explode(split("text")).alias("word")).groupBy("lang", "word").count()
-               .orderBy(F.desc("count"), "word", "lang").limit(words_per_language * len(totals)).toPandas())
-    table = counted.pivot_table(index="word", columns="lang", values="count", fill_value=0)
-    model = PieceModel(pieces, list(table.columns))
-    if len(table):
-        model.learn(list(table.index), table.to_numpy(float))
+               .withColumn("rank", rank).where(F.col("rank") <= words_per_language))
+    by_word = counted.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts"))
+    words = saved(by_word.repartition(spark.sparkContext.defaultParallelism))
+    model = PieceModel(pieces, sorted(row.lang for row in words.select(F.explode(F.map_keys("counts")).alias("lang")).distinct().collect()))
+    if not model.languages:
+        return model
+    words = words.select("word", F.array(*(F.coalesce(F.col("counts")[lang], F.lit(0)).cast("double") for lang in model.languages)).alias("counts"))
+    for _ in range(rounds):
+        shared = spark.sparkContext.broadcast(model)
+        found = words.mapInArrow(_expected(shared), "piece int, language int, expected double")
+        sums = found.groupBy("piece", "language").agg(F.sum("expected").alias("expected")).toPandas()
+        expected = np.zeros_like(model.chances)
+        expected[sums["piece"], sums["language"]] = sums["expected"]
+        model.learn(expected)
+        shared.unpersist()
     return model
 
 
+def _expected(shared: Broadcast[PieceModel]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Expected counts of pieces in a task's words: (piece, language, expected)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(shared.value.chances)
+        for batch in batches:
+            if batch.num_rows:
+                total += shared.value.expected_pieces(batch["word"].to_pylist(), np.array(batch["counts"].to_pylist()))
+        piece, language = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(piece, pa.int32()), pa.array(language, pa.int32()), pa.array(total[piece, language])],
+                                         ["piece", "language", "expected"])
+
+    return count
+
+
 def language_column(spark: SparkSession, model: PieceModel, text: Column | str) -> Column:
     """struct(lang_pred, score): ``und`` with score 0 where a text is null or has no letter."""
     shared = spark.sparkContext.broadcast(model)

@@ -48,3 +48,15 @@ def test_held_out_accuracy_and_odd_rows(spark):
 def test_nothing_to_learn_from(spark):
     model = langid.train(spark.createDataFrame([], "doc_id long, text string, lang string"), PIECES)
     assert model.predict(["a text", None]) == [("und", 0.0)] * 2
+
+
+def test_each_language_keeps_its_own_most_frequent_words(spark):
+    rows = [(i, "ba bo bi be bu", "common") for i in range(50)] + [(100, "xyx yxy xxy yyx", "rare")]
+    learn = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = langid.train(learn, [" ", *"abeioux", "y"], words_per_language=2)
+    assert model.languages == ["common", "rare"]
+    assert [lang for lang, _ in model.predict(["xyxy", "baba"])] == ["rare", "common"]
+
+
+def test_long_pieces_belong_to_the_vocabulary():
+    assert langid.vocabulary_pieces([b" international", b"ab", b"A", b"1"]) == [" international", "ab"]
