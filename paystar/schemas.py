@@ -140,5 +140,13 @@ NULLABLE = {
     *(("fact_transactions", key) for key in FOREIGN_KEYS),
 }
 
+# Postings that the card schemes report for transactions.
+FACT_SETTLEMENTS = T.StructType([
+    T.StructField("settlement_id", T.LongType(), False),
+    T.StructField("transaction_id", T.LongType(), True),
+    T.StructField("posting_date", T.DateType(), False),
+    T.StructField("settled_amount", MONEY, False),
+])
+
 # Columns of the raw fact without its load time: the record as the processor sent it.
 FACT_COLUMNS = [f.name for f in FACT_TRANSACTIONS.fields if f.name != "loaded_at"]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystar.schemas import RAW_TABLES
+from paystar.schemas import FACT_SETTLEMENTS, RAW_TABLES
 
 
 def table_path(location: str, name: str) -> str:
@@ -24,6 +24,11 @@ def read_raw_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(location, name))
 
 
+def read_settlements(spark: SparkSession, location: str) -> DataFrame:
+    """The card schemes' postings, one row for each: some are delivered twice as exact copies."""
+    return spark.read.schema(FACT_SETTLEMENTS).parquet(table_path(location, "fact_settlements")).distinct()
+
+
 @dataclass(frozen=True)
 class Star:
     """The payment star: one fact and six dimensions, all lazy DataFrames."""

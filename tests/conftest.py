@@ -30,10 +30,10 @@ def spark():
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the seven raw tables of ``location`` as views."""
+    """DuckDB with the raw tables of ``location`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in [*RAW_TABLES, "fact_settlements"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
     return con
 
