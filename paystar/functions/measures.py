@@ -60,6 +60,7 @@ def combine_measures() -> dict[str, Column]:
         "fraud_rate": rate(F.sum("_fraud"), rows),
         "chargeback_rate": rate(F.sum("_chargebacks"), rows),
         "fraud_count": F.sum("_fraud"),
+        "fraud_transactions": F.nullif(F.sum("_fraud"), F.lit(0)),
         "chargeback_count": F.sum("_chargebacks"),
     }
 

@@ -85,21 +85,21 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], w
 
 
 def merge_by_range(records: DataFrame, table: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                   range_width: int = RANGE_WIDTH) -> None:
+                   range_width: int = RANGE_WIDTH) -> DataFrame:
     """Merges ``records`` into ``table``, which is partitioned by ranges of the whole-number column ``key``.
 
     ``merge`` gets the stored rows of the ranges that the records fall in (None
     at first) and the records, and returns these ranges' new rows.  Other ranges
     are neither read nor written; only the list of ranges reaches the driver.
+    Returns the new rows as stored, with their column ``id_range``.
+
     If ``merge`` gives the same rows when it gets records again, so does a
     rerun after a stop.  Every call for a table needs the same ``range_width``.
     """
     spark = records.sparkSession
     id_range = F.coalesce(F.floor(F.col(key) / range_width), F.lit(-1)).cast("bigint").alias("id_range")
     ranges = records.select(id_range).distinct().collect()
-    stored = None
-    if spark.catalog.tableExists(table):
-        stored = spark.table(table).where(F.col("id_range").isin([r.id_range for r in ranges])).drop("id_range")
-    # One exchange: sorted ranges of keys suit both the merge by key and the partitions to write.
-    merged = merge(stored, records)
-    replace_partitions(merged.select("*", id_range), table, ["id_range"], within=ranges)
+    touched = F.col("id_range").isin([r.id_range for r in ranges])
+    stored = spark.table(table).where(touched).drop("id_range") if spark.catalog.tableExists(table) else None
+    replace_partitions(merge(stored, records).select("*", id_range), table, ["id_range"], within=ranges)
+    return spark.table(table).where(touched)

@@ -31,3 +31,15 @@ def test_two_slices_combine(spark, size):
     by, measures = {"banks": ["bank_type"], "dates": ["year"]}, ["transactions", "total_amount"]
     assert_matches_sql(summarize(slice_star(star, slices), by, measures), data_dir(size), TWO_SLICES_SQL)
     assert_matches_sql(summarize(star, by, measures, slices), data_dir(size), TWO_SLICES_SQL)
+
+
+def test_blank_groups_are_left_out_and_shared_names_told_apart(spark):
+    star = read_star(spark, data_dir("sf0.01"))
+    # Without a known loss there is no net revenue: every group of the year 2024 is blank.
+    unknown = F.when(F.col("date_key") <= 365, F.col("fraud_loss"))
+    star = replace(star, fact=current_transactions(star.fact).withColumn("fraud_loss", unknown))
+    assert [r.year for r in summarize(star, {"dates": ["year"]}, ["net_revenue"]).collect()] == [2023]
+    assert summarize(star, {"dates": ["year"]}, ["net_revenue", "transactions"]).count() == 3
+    by_country = summarize(star, {"merchants": ["country"], "customers": ["country"], "dates": ["date_key"]}, ["transactions"])
+    assert by_country.columns == ["merchants_country", "customers_country", "date_key", "transactions"]
+    assert by_country.agg(F.sum("transactions")).first()[0] == star.fact.count()
