@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -105,3 +106,18 @@ def test_change_after_a_constant_history_is_an_anomaly(spark):
         "date_key", *[f"cast({v} as decimal(10,2)) as {c}" for c, v in (("interchange_fee", 0.1), ("scheme_fee", 0), ("fraud_loss", 0))])
     found = monitors.volume_anomaly_monitor(fact, dates).orderBy("date").collect()
     assert [r.is_anomaly for r in found] == [False] * 7 + [True]
+
+
+def test_closing_figure_keeps_transactions_that_moved_later(spark):
+    # Made-up records: transaction 2 counts in January until March, when it turns out to belong to February;
+    # transaction 3 is corrected after the close, transaction 4 arrives too late for it.
+    at = lambda month, day: dt.datetime(2024, month, day, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 4, at(1, 5)), (2, 1, 9, at(1, 6)), (2, 2, 9, at(3, 20)), (3, 1, 1, at(1, 7)), (3, 1, 2, at(2, 4)), (3, 1, 2, at(2, 4)), (4, 1, 8, at(2, 9)),
+            (5, 99, 7, at(1, 1))]
+    fact = spark.createDataFrame([(t, d, Decimal(fee), Decimal(0), Decimal(0), loaded) for t, d, fee, loaded in rows],
+                                 "transaction_id long, date_key long, interchange_fee decimal(10,2), scheme_fee decimal(10,2), "
+                                 "fraud_loss decimal(10,2), loaded_at timestamp")
+    dates = spark.createDataFrame([(1, 2024, 1), (2, 2024, 2)], "date_key long, year int, month int")
+    found = {r.month: (int(r.net_at_close), int(r.net_final), int(r.restatement), r.late_records)
+             for r in monitors.month_close_restatement(fact, dates).collect()}
+    assert found == {1: (14, 14, 0, 1), 2: (0, 9, 9, 1)}
