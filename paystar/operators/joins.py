@@ -34,13 +34,20 @@ BROADCAST_ROW_LIMIT = 500_000
 
 
 def attach(left: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
-           how: str = "left") -> DataFrame:
+           how: str = "left", spread_by: str | None = None) -> DataFrame:
     """Add ``columns`` of ``dim`` to ``left`` through ``key``.
 
     ``how="left"`` keeps rows whose key is NULL or unmatched (the attributes are
     then NULL); ``how="inner"`` drops them.  ``dim`` must hold one row per key.
+
+    Rows with a NULL key would all meet in one task of a shuffled join.  Where
+    many have to stay, ``spread_by`` names a column by which to deal them out.
     """
-    return left.join(dim.select(key, *columns), on=key, how=how)
+    dim = dim.select(key, *columns)
+    if spread_by is None:
+        return left.join(dim, on=key, how=how)
+    dealt = left.withColumn("_deal", F.when(F.col(key).isNull(), F.hash(spread_by)).otherwise(0))
+    return dealt.join(dim.withColumn("_deal", F.lit(0)), on=[key, "_deal"], how=how).drop("_deal")
 
 
 def saved_with_size(df: DataFrame) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators.joins import broadcast_checked, orphan_keys, restrict_to
+from paystar.operators.joins import orphan_key_sets, orphan_keys, restrict_to
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -38,35 +38,20 @@ def check_relationship(child: DataFrame, parent: DataFrame, key: str, parent_key
     return restrict_to(child, orphan_keys(child, parent, key, parent_key), key)
 
 
-def long_keys(df: DataFrame, id_column: str, key_columns: Sequence[str]) -> DataFrame:
-    """One row per (id, key column, value) for the non-NULL values of several
-    key columns: a key-agnostic layout that lets one join test them all."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("bigint").alias("key_value"))
-                      for c in key_columns])
-    return (df.select(id_column, F.explode(pairs).alias("_k"))
-            .select(id_column, "_k.key_column", "_k.key_value")
-            .where(F.col("key_value").isNotNull()))
+def with_orphan_keys(df: DataFrame, parents: dict[str, tuple[DataFrame, str]], to: str = "orphan_keys") -> DataFrame:
+    """Adds the list of foreign keys (key -> (parent, parent key)) whose non-NULL value has no parent row.
 
-
-def parent_keys(parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """(key column, key value) of every parent row, for ``long_keys`` lookups."""
-    frames = [dim.select(F.lit(column).alias("key_column"), F.col(pk).cast("bigint").alias("key_value"))
-              for column, (dim, pk) in parents.items()]
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    Orphan values are found among each key's distinct values, so a hot key
+    costs one row.  All keys are then tested in a single pass over the rows.
+    """
+    found = df
+    for key, values in orphan_key_sets(df, parents).items():
+        found = found.join(values.withColumn(f"_orphan_{key}", F.lit(True)), key, "left")
+    return found.select(*df.columns, F.array_compact(F.array(*[F.when(F.col(f"_orphan_{key}"), key) for key in parents])).alias(to))
 
 
 def orphan_references(df: DataFrame, id_column: str, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """(id, key_column, key_value) for every non-NULL reference without a parent.
-
-    Distinct referenced values are found first (a hot key costs one row), the
-    parents' keys are subtracted, and only the remaining orphan values are
-    joined back to the rows; that set is counted and broadcast when small,
-    so the exploded references are never shuffled.
-    """
-    refs = long_keys(df, id_column, list(parents))
-    missing = broadcast_checked(refs.select("key_column", "key_value").distinct()
-                                .join(parent_keys(parents), ["key_column", "key_value"], "left_anti"))
-    return refs.join(missing, ["key_column", "key_value"], "left_semi").select(id_column, "key_column", "key_value")
+    """(id, key_column, key_value) for every non-NULL reference without a parent."""
+    flagged = with_orphan_keys(df.select(id_column, *parents), parents).where(F.size("orphan_keys") > 0)
+    value = F.coalesce(*[F.when(F.col("key_column") == key, F.col(key).cast("bigint")) for key in parents])
+    return flagged.withColumn("key_column", F.explode("orphan_keys")).select(id_column, "key_column", value.alias("key_value"))

@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 from paystar.functions.calendar import plus_years
 from paystar.functions.pricing import expected_interchange_fee, expected_scheme_fee
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import attach, orphan_key_sets, restrict_to
-from paystar.operators.quality import check_accepted_values, check_unique, orphan_references
+from paystar.operators.joins import attach, restrict_to
+from paystar.operators.quality import check_accepted_values, check_unique, orphan_references, with_orphan_keys
 from paystar.plans import marts as mart_models
 from paystar.plans.sqlparts import CURRENT_FACT_CTE
 from paystar.schemas import FOREIGN_KEYS, NULLABLE, PRIMARY_KEYS, RAW_TABLES, STRING_LIMITS
 from paystar.session import scratch_path
-from paystar.sources.store import TableStore, new_version
+from paystar.sources.catalog import new_database, replace_table
 from paystar.sources.tables import STAR_FIELDS, Star, read_star
 
 # Card statuses the card mart accepts, compared exactly.
@@ -103,10 +103,11 @@ def transaction_versions(raw_fact: DataFrame) -> DataFrame:
     """Transactions received more than once: records, distinct versions, load span.
 
     Two aggregations: identical records collapse first (grouping by every
-    column, NULLs equal), then versions are counted per transaction.
+    column, NULLs equal), then versions are counted per transaction.  Both work
+    on rows dealt out by transaction, so the fact is shuffled once.
     """
     columns = raw_fact.columns
-    distinct = raw_fact.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = raw_fact.repartition("transaction_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = distinct.groupBy("transaction_id").agg(
         F.sum("_copies").alias("records"), F.count(F.lit(1)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
@@ -176,19 +177,17 @@ def constraint_violation_rows(star: Star) -> DataFrame:
                 checks.append(F.when(F.char_length(column) > limit,
                                      F.struct(F.lit(field.name).alias("column_name"),
                                               F.lit("too_long").alias("violation"))))
-        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        frames.append(df.select(record, F.explode(found).alias("_v")).select(
+        parents = {column: (star.table(parent), parent_key)
+                   for (child, column), (parent, parent_key) in references.items() if child == table}
+        orphans = F.transform("orphan_keys", lambda key: F.struct(key.alias("column_name"), F.lit("orphan").alias("violation")))
+        tested = with_orphan_keys(df, parents) if parents else df.withColumn("orphan_keys", F.array().cast("array<string>"))
+        found = F.concat(F.array_compact(F.array(*checks)), orphans)
+        frames.append(tested.select(record, F.explode(found).alias("_v")).select(
             F.lit(table).alias("table_name"), "_v.column_name", "_v.violation", "record"))
         key = PRIMARY_KEYS[table]
         repeated = restrict_to(df, check_unique(df, key).select(key), key)
         frames.append(repeated.select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"),
                                       F.lit("repeated_key").alias("violation"), record))
-        parents = {column: (star.table(parent), parent_key)
-                   for (child, column), (parent, parent_key) in references.items() if child == table}
-        for column, missing in (orphan_key_sets(df, parents) if parents else {}).items():
-            frames.append(restrict_to(df, missing, column).select(
-                F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                F.lit("orphan").alias("violation"), record))
     return _union(frames)
 
 
@@ -200,17 +199,12 @@ def constraint_violations(quarantine: DataFrame) -> DataFrame:
 def validate_transactions(star: Star) -> DataFrame:
     """Every raw transaction record with the sorted names of the rules it fails.
 
-    Orphan keys are found per foreign key among distinct values first and
-    counted, so the fact only meets small, broadcast sets of orphan values and
-    the hot merchant never concentrates a shuffle.
+    The fact only meets small, broadcast sets of orphan values, so the hot
+    merchant never concentrates a shuffle.
     """
-    fact = star.fact
-    missing = orphan_key_sets(fact, {fk: (star.table(dim), fk) for fk, dim in FOREIGN_KEYS.items()})
-    for fk, values in missing.items():
-        fact = fact.join(values.withColumn(f"_orphan_{fk}", F.lit(True)), fk, "left")
+    fact = with_orphan_keys(star.fact, {fk: (star.table(dim), fk) for fk, dim in FOREIGN_KEYS.items()})
     fact = attach(fact, star.schemes, "scheme_key", ["interchange_rate"])
     null_key = reduce(lambda a, b: a | b, [F.col(fk).isNull() for fk in FOREIGN_KEYS])
-    orphan = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_orphan_{fk}"), F.lit(False)) for fk in FOREIGN_KEYS])
     fee_mismatch = F.col("interchange_rate").isNotNull() & (
         (F.col("interchange_fee") != expected_interchange_fee(F.col("transaction_amount"), F.col("interchange_rate")))
         | (F.col("scheme_fee") != expected_scheme_fee(F.col("transaction_amount"))))
@@ -219,7 +213,7 @@ def validate_transactions(star: Star) -> DataFrame:
         "fee_mismatch": F.coalesce(fee_mismatch, F.lit(False)),
         "null_key": null_key,
         "null_loss": F.col("fraud_loss").isNull(),
-        "orphan_key": orphan,
+        "orphan_key": F.size("orphan_keys") > 0,
     }
     reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in sorted(rules.items())]),
                        lambda x: x.isNotNull())
@@ -273,26 +267,28 @@ def run_quality_gate_report(spark: SparkSession, location: str) -> DataFrame:
     return mart_checks(built)
 
 
-def run_constraint_violations(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Quarantine the violating raw rows with their violation kind and report
-    the counts; both are published together under ``output``."""
-    store = TableStore(spark, output or scratch_path(spark, "constraint_violations", new_version()))
-    quarantine = constraint_violation_rows(read_star(spark, location))
-    store.publish({"quarantine": quarantine})
-    report = constraint_violations(store.read("quarantine"))
-    store.publish({"constraint_report": report})
-    return store.read("constraint_report")
-
-
-def run_fact_validation_quarantine(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Validate every received record; publish failing records (once per
-    distinct record, with all reasons) and accepted records as two tables."""
-    store = TableStore(spark, output or scratch_path(spark, "fact_validation", new_version()))
-    validated = validate_transactions(read_star(spark, location))
-    failing = validated.where(F.size("reasons") > 0).dropDuplicates(["transaction_id", "loaded_at"])
-    accepted = validated.where(F.size("reasons") == 0).drop("reasons")
-    store.publish({"quarantine": failing, "accepted": accepted})
-    return store.read("quarantine").select("transaction_id", "loaded_at", "reasons")
+def run_constraint_violations(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Quarantine the violating raw rows with their violation kind in the table
+    ``quarantine`` of ``database`` and report the counts from it."""
+    database = database or new_database(spark)
+    quarantine = replace_table(constraint_violation_rows(read_star(spark, location)), f"{database}.quarantine")
+    return replace_table(constraint_violations(quarantine), f"{database}.constraint_report")
+
+
+def run_fact_validation_quarantine(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Validate every received record in one pass.
+
+    The records are stored once, partitioned by outcome.  The views
+    ``quarantine`` (failing records, once per distinct record, with all reasons)
+    and ``accepted`` of ``database`` each read their part.
+    """
+    database = database or new_database(spark)
+    outcome = validate_transactions(read_star(spark, location)).withColumn("failed", (F.size("reasons") > 0).cast("int"))
+    replace_table(outcome, f"{database}.validated", partition_by=["failed"])
+    columns = ", ".join(c for c in outcome.columns if c not in ("failed", "reasons"))
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.accepted AS SELECT {columns} FROM {database}.validated WHERE failed = 0")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.quarantine AS SELECT DISTINCT {columns}, reasons FROM {database}.validated WHERE failed = 1")
+    return spark.table(f"{database}.quarantine").select("transaction_id", "loaded_at", "reasons")
 
 
 # --- DuckDB statements stating what each check returns ---------------------------

@@ -18,8 +18,7 @@ from paystar.operators.current import current_transactions
 from paystar.operators.joins import attach, distinct_rows
 from paystar.plans import staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_sql
-from paystar.session import scratch_path
-from paystar.sources.store import new_version, stored
+from paystar.sources.catalog import new_database, replace_table
 from paystar.sources.tables import Star, read_star
 
 FCT_COLUMNS = [
@@ -89,13 +88,14 @@ def transactions_enriched(star: Star) -> DataFrame:
     fact = staging.stg_transactions(current_transactions(star.fact))
     customers = distinct_rows(star.customers.select("customer_key", "first_name", "last_name"))
     dates = staging.stg_dates(star.dates)
-    out = attach(fact, customers, "customer_key", ["first_name", "last_name"])
-    out = attach(out, star.cards, "card_key", ["card_type"])
-    out = attach(out, star.merchants, "merchant_key", ["merchant_name", "business_category"])
-    out = attach(out, star.banks, "bank_key", ["bank_name"])
-    out = attach(out, star.schemes, "scheme_key", ["scheme_name"])
-    out = attach(out, dates, "date_key", ["transaction_date", "transaction_day", "transaction_month",
-                                          "transaction_quarter", "transaction_year", "is_weekend"])
+    out = fact
+    for dimension, key, columns in [
+            (customers, "customer_key", ["first_name", "last_name"]), (star.cards, "card_key", ["card_type"]),
+            (star.merchants, "merchant_key", ["merchant_name", "business_category"]), (star.banks, "bank_key", ["bank_name"]),
+            (star.schemes, "scheme_key", ["scheme_name"]),
+            (dates, "date_key", ["transaction_date", "transaction_day", "transaction_month", "transaction_quarter",
+                                 "transaction_year", "is_weekend"])]:
+        out = attach(out, dimension, key, columns, spread_by="transaction_id")
     full_name = F.concat_ws("", F.col("first_name"), F.lit(" "), F.col("last_name"))
     return out.select(
         "transaction_id", "transaction_amount", "interchange_fee", "scheme_fee", "fx_rate", "fraud_loss",
@@ -190,18 +190,16 @@ def run_transactions_enriched(spark: SparkSession, location: str) -> DataFrame:
     return transactions_enriched(read_star(spark, location))
 
 
-def run_agg_merchant_metrics(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Stores the merchant summary below ``output`` and returns the stored table."""
+def run_agg_merchant_metrics(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Stores the merchant summary in ``database`` and returns the stored table."""
     star = read_star(spark, location)
-    return stored(agg_merchant_metrics(fct_transactions(star.fact), star.merchants),
-                  output or scratch_path(spark, "summaries", new_version()), "agg_merchant_metrics")
+    return replace_table(agg_merchant_metrics(fct_transactions(star.fact), star.merchants), f"{database or new_database(spark)}.agg_merchant_metrics")
 
 
-def run_agg_card_metrics(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Stores the card summary below ``output`` and returns the stored table."""
+def run_agg_card_metrics(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Stores the card summary in ``database`` and returns the stored table."""
     star = read_star(spark, location)
-    return stored(agg_card_metrics(fct_transactions(star.fact), star.cards),
-                  output or scratch_path(spark, "summaries", new_version()), "agg_card_metrics")
+    return replace_table(agg_card_metrics(fct_transactions(star.fact), star.cards), f"{database or new_database(spark)}.agg_card_metrics")
 
 
 # --- DuckDB statements stating what each mart holds -------------------------

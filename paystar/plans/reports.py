@@ -24,8 +24,7 @@ from paystar.operators.slicing import ROLES, role_merchants, role_of, slice_star
 from paystar.operators.summaries import summarize
 from paystar.plans import marts, staging
 from paystar.plans.sqlparts import CURRENT_FACT_CTE, percent_of_money_sql, percent_sql, rate_sql
-from paystar.session import scratch_path
-from paystar.sources.store import new_version, stored
+from paystar.sources.catalog import new_database, replace_table
 from paystar.sources.tables import Star, read_star
 
 HEADLINE = ["net_revenue", "total_interchange", "fraud_rate", "chargeback_rate"]
@@ -314,11 +313,11 @@ def run_kpi_display_labels(spark: SparkSession, location: str) -> DataFrame:
     return kpi_display_labels(_current(star), star.cards)
 
 
-def run_role_kpi_board(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    """Stores one dataset per role below ``output`` and returns the stored board."""
+def run_role_kpi_board(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Stores the board in ``database``, one partition per role, and returns it."""
     star = read_star(spark, location)
-    return stored(role_kpi_board(_current(star), star.merchants, star.cards),
-                  output or scratch_path(spark, "boards", new_version()), "role_kpi_board", partition_by=["role"])
+    board = role_kpi_board(_current(star), star.merchants, star.cards)
+    return replace_table(board, f"{database or new_database(spark)}.role_kpi_board", partition_by=["role"])
 
 
 def run_role_reconciliation(spark: SparkSession, location: str) -> DataFrame:

@@ -2,10 +2,9 @@
 snapshot, build the tested marts, refresh the fact incrementally and merge
 re-sent transaction records.
 
-Every job writes through ``TableStore``: readers see the previous version
-until the new one is complete, and a job stopped part-way can simply be run
-again.  Results are read back from storage, so what a job returns is what it
-stored.
+Every job stores its tables in a database of Spark's catalog.  Readers see a
+table's previous rows until the new ones are complete, and a job stopped
+part-way can simply be run again.  What a job returns is what it stored.
 """
 
 from __future__ import annotations
@@ -13,17 +12,17 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.calendar import MICROS_PER_DAY
 from paystar.operators.current import current_transactions
+from paystar.operators.joins import restrict_to
 from paystar.plans import audits
 from paystar.plans import marts as mart_models
 from paystar.plans import staging
 from paystar.schemas import FACT_TRANSACTIONS, RAW_TABLES
-from paystar.session import scratch_path
-from paystar.sources.store import DEFAULT_PARTITION, TableStore, new_version
+from paystar.sources.catalog import RANGE_WIDTH, merge_by_range, new_database, replace_partitions, replace_table
 from paystar.sources.tables import read_raw_table, read_star
 
 # Mart name -> marts built on it, withheld when a check on it fails.
@@ -35,16 +34,13 @@ DOWNSTREAM = {
 
 SNAPSHOT_TABLES = ["fct_transactions", "dim_customer", "dim_card", "dim_merchant", "dim_bank", "dim_scheme",
                    "dim_date"]
+MONTH = ["year", "month"]
 
 
-def _store(spark: SparkSession, root: str | None, job: str) -> TableStore:
-    return TableStore(spark, root or scratch_path(spark, job, new_version()))
-
-
-def _row_counts(store: TableStore, tables: list[str]) -> DataFrame:
-    counts = [store.read(t).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(t).alias("table_name"), "row_count") for t in tables]
-    return reduce(lambda a, b: a.unionByName(b), counts)
+def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -53,224 +49,137 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def raw_star_load(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
-    """Store conformed copies of the seven raw tables, all switching at once.
+def raw_star_load(spark: SparkSession, location: str, database: str) -> DataFrame:
+    """Store conformed copies of the seven raw tables.
 
     Rows are kept as read: repeats, NULLs and orphans included.
     """
-    tables = {name: conform(read_raw_table(spark, location, name), name) for name in RAW_TABLES}
-    store.publish(tables)
-    return _row_counts(store, list(tables))
-
+    return _row_counts({name: replace_table(conform(read_raw_table(spark, location, name), name), f"{database}.{name}")
+                        for name in RAW_TABLES})
 
-def table_full_refresh(source: DataFrame, store: TableStore, target: str) -> DataFrame:
-    """Replace ``target`` whole with the source rows; readers see old or new."""
-    store.publish({target: source})
-    return store.read(target)
 
-
-def bi_snapshot_import(spark: SparkSession, location: str, store: TableStore) -> DataFrame:
+def bi_snapshot_import(spark: SparkSession, location: str, database: str) -> DataFrame:
     """Copy the fact mart and six dimension marts, unchanged, into a snapshot
-    that is replaced whole on each refresh."""
+    whose tables are replaced whole on each refresh."""
     built = mart_models.build_marts(read_star(spark, location))
-    store.publish({name: built[name] for name in SNAPSHOT_TABLES})
-    return _row_counts(store, SNAPSHOT_TABLES)
+    return _row_counts({name: replace_table(built[name], f"{database}.{name}") for name in SNAPSHOT_TABLES})
 
 
 def with_transaction_month(fct: DataFrame, dates: DataFrame) -> DataFrame:
     """Add the transaction's calendar ``year`` and ``month`` (NULL when the
     date key is NULL or unknown), the fact mart's partition columns."""
-    calendar = dates.select("date_key", "year", "month")
-    return fct.join(calendar, "date_key", "left")
+    return fct.join(dates.select("date_key", *MONTH), "date_key", "left")
+
 
+def _balanced(df: DataFrame) -> DataFrame:
+    """Rows brought together by month for writing; adaptive execution splits busy months and merges quiet ones."""
+    return df.hint("rebalance", *MONTH)
 
-def mart_build(spark: SparkSession, location: str, store: TableStore) -> tuple[DataFrame, DataFrame]:
+
+def mart_build(spark: SparkSession, location: str, database: str) -> tuple[DataFrame, DataFrame]:
     """Build, check and publish the marts.
 
     1. Publish the seven staging views and the enriched view (unstored).
-    2. Stage the fact mart (partitioned by transaction month) and the six
-       dimension marts as an uncommitted version.
-    3. Run the 27 checks on the staged marts.
-    4. Build the two summaries from the staged marts unless a check on a mart
-       they are built on failed, then commit everything that was not
-       withheld, with the check results, in one commit record.
-
-    Returns the published fact mart and the check results.
+    2. Store the fact mart, partitioned by transaction month, and the six
+       dimension marts.
+    3. Run the 27 checks on the stored marts and store their results.
+    4. Build the two summaries from the stored marts, except those built on a
+       mart that failed a check: the table of an earlier run then stays.
+
+    Returns the fact mart and the check results.
     """
     star = read_star(spark, location)
-    views = staging.staging_views(star)
-    staging.publish_views(views)
+    staging.publish_views(staging.staging_views(star))
     mart_models.transactions_enriched(star).createOrReplaceTempView("int_transactions_enriched")
     built = mart_models.build_marts(star)
 
-    version = store.next_version()
-    fct = with_transaction_month(built["fct_transactions"], star.dates)
-    _, fragments = store.stage_partitioned("fct_transactions", fct, ["year", "month"], version=version,
-                                           rebalance=True)
-    dims = [n for n in SNAPSHOT_TABLES if n != "fct_transactions"]
-    store.stage({n: built[n] for n in dims}, version=version)
-    staged = {n: store.read_version(n, version) for n in dims}
-    staged["fct_transactions"] = spark.read.option("basePath", f"{store.root}/fct_transactions").parquet(
-        *[f"{store.root}/fct_transactions/{f}/v={version}" for f in fragments]).drop("v", "year", "month")
-
-    checks = audits.mart_checks(staged)
-    store.stage({"mart_checks": checks}, version=version)
-    failing = {r.table_name for r in store.read_version("mart_checks", version)
-               .where(F.col("failures") > 0).select("table_name").distinct().collect()}
-    withheld = {m for table in failing for m in DOWNSTREAM.get(table, [])}
-    summaries = {}
-    if "agg_merchant_metrics" not in withheld:
-        summaries["agg_merchant_metrics"] = mart_models.agg_merchant_metrics(
-            staged["fct_transactions"], staged["dim_merchant"])
-    if "agg_card_metrics" not in withheld:
-        summaries["agg_card_metrics"] = mart_models.agg_card_metrics(staged["fct_transactions"], staged["dim_card"])
-    store.stage(summaries, version=version)
-
-    rows = [("fct_transactions", f, version, False) for f in fragments]
-    rows.append(("fct_transactions", "", version, True))
-    rows += [(n, "", version, True) for n in [*dims, "mart_checks", *summaries]]
-    store._commit(rows)
-    fact = store.read("fct_transactions").select(*mart_models.FCT_COLUMNS)
-    return fact, store.read("mart_checks")
-
-
-def _before(ts: str) -> F.Column:
+    fct = _balanced(with_transaction_month(built["fct_transactions"], star.dates))
+    stored = {"fct_transactions": replace_table(fct, f"{database}.fct_transactions", MONTH).select(*mart_models.FCT_COLUMNS)}
+    for name in SNAPSHOT_TABLES[1:]:
+        stored[name] = replace_table(built[name], f"{database}.{name}")
+    checks = replace_table(audits.mart_checks(stored), f"{database}.mart_checks")
+    failing = {r.table_name for r in checks.where("failures > 0").select("table_name").distinct().collect()}
+    withheld = {mart for table in failing for mart in DOWNSTREAM.get(table, [])}
+    for name, build, dimension in [("agg_merchant_metrics", mart_models.agg_merchant_metrics, "dim_merchant"),
+                                   ("agg_card_metrics", mart_models.agg_card_metrics, "dim_card")]:
+        if name not in withheld:
+            replace_table(build(stored["fct_transactions"], stored[dimension]), f"{database}.{name}")
+    return stored["fct_transactions"], checks
+
+
+def _before(ts: str) -> Column:
     """Records loaded strictly before the UTC instant ``ts`` (``YYYY-MM-DD``)."""
     cutoff = F.unix_date(F.lit(ts).cast("date")).cast("bigint") * F.lit(MICROS_PER_DAY)
     return F.unix_micros("loaded_at") < cutoff
 
 
-def _fact_rows(records: DataFrame, dates: DataFrame) -> DataFrame:
-    """Current fact mart rows (with their load time) partitioned by month."""
-    current = current_transactions(records)
-    fct = mart_models.fct_transactions(current).join(current.select("transaction_id", "loaded_at"),
-                                                     "transaction_id")
-    return with_transaction_month(fct, dates)
-
-
-# Lookup table from transaction id to the month partition holding its current row.
-MONTH_INDEX = "fct_transaction_months"
+def _in_months(months: list[Row]) -> Column:
+    """Rows of the given months; the filter names the partition columns, so only these months are read."""
+    return reduce(Column.__or__, [F.col("year").eqNullSafe(m.year) & F.col("month").eqNullSafe(m.month) for m in months], F.lit(False))
 
 
-def _month_fragment(year, month) -> str:
-    """Partition folder name of a month, as the store writes it."""
-    part = lambda v: DEFAULT_PARTITION if v is None else str(v)
-    return f"year={part(year)}/month={part(month)}"
+def refresh_fact(records: DataFrame, dates: DataFrame, database: str, range_width: int = RANGE_WIDTH) -> list[Row]:
+    """Apply records to the fact mart of ``database``, which is partitioned by month, and return the months rewritten.
 
+    Only the months that the records touch are read and written: those they
+    fall in and those that hold earlier versions of the same transactions.
+    They are rebuilt from their stored rows plus the records, keeping the latest
+    version of each transaction, so applying the same records again changes
+    nothing.  A month whose last transaction moved away leaves the mart.
 
-def _index_rows(rows: DataFrame, bucket_width: int) -> DataFrame:
-    return rows.select("transaction_id", "year", "month",
-                       F.floor(F.col("transaction_id") / bucket_width).cast("bigint").alias("bucket"))
-
-
-def refresh_fact_partitions(store: TableStore, records: DataFrame, dates: DataFrame, full: bool,
-                            bucket_width: int = 1 << 16) -> list[str]:
-    """Apply records to the month-partitioned fact mart.
+    Earlier versions are found through the table ``fct_transaction_months``
+    from transaction id to month, kept by id range.
+    """
+    spark = records.sparkSession
+    mart, lookup = f"{database}.fct_transactions", f"{database}.fct_transaction_months"
 
-    A full run rebuilds every partition.  Otherwise only the months the
-    records touch are rewritten: the months they fall in and the months that
-    hold earlier versions of the same transactions.  Those months are rebuilt
-    from their stored rows plus the records, keeping the latest version of
-    each transaction, so applying the same records again changes nothing.
+    def fact_rows(of: DataFrame) -> DataFrame:
+        current = current_transactions(of)
+        fct = mart_models.fct_transactions(current).join(current.select("transaction_id", "loaded_at"), "transaction_id")
+        return with_transaction_month(fct, dates)
 
-    Earlier versions are found through a lookup table from transaction id to
-    month, partitioned by id range: a run reads only the ranges its records
-    fall in, never the whole mart.  The mart's months and the lookup's ranges
-    switch together in one commit record.  Only the lists of touched months
-    and ranges reach the driver.
-    """
-    if full or not store.exists("fct_transactions"):
-        version, months = store.stage_partitioned("fct_transactions", _fact_rows(records, dates),
-                                                  ["year", "month"], rebalance=True)
-        ranges = []
-        if months:
-            written = store.read_staged_partitions("fct_transactions", months, version)
-            _, ranges = store.stage_partitioned(MONTH_INDEX, _index_rows(written, bucket_width), ["bucket"],
-                                                version=version, rebalance=True)
-        rows = [("fct_transactions", f, version, False) for f in months]
-        rows += [(MONTH_INDEX, f, version, False) for f in ranges]
-        store._commit(rows + [("fct_transactions", "", version, True), (MONTH_INDEX, "", version, True)])
-        return []
     ids = records.select("transaction_id").distinct()
-    bucket = F.floor(F.col("transaction_id") / bucket_width).cast("bigint")
-    touched_ranges = [f"bucket={r.b}" for r in ids.select(bucket.alias("b")).distinct().collect()]
-    index = store.read_partitions(MONTH_INDEX, touched_ranges)
-    new_rows = _fact_rows(records, dates)
-    months = new_rows.select("year", "month")
-    if index is not None:
-        months = months.unionByName(index.join(ids, "transaction_id", "left_semi").select("year", "month"))
-    touched_months = [_month_fragment(r.year, r.month) for r in months.distinct().collect()]
-    stored = store.read_partitions("fct_transactions", touched_months)
-    combined = records if stored is None else stored.select(*records.columns).unionByName(records)
-    merged = _fact_rows(combined, dates)
-    version, rewritten = store.stage_partitioned("fct_transactions", merged, ["year", "month"], rebalance=True)
-    if not rewritten:
-        return []
-    written = store.read_staged_partitions("fct_transactions", rewritten, version)
-    moved = _index_rows(written.join(ids, "transaction_id", "left_semi"), bucket_width)
-    kept = None if index is None else index.join(ids, "transaction_id", "left_anti").select(*moved.columns)
-    _, ranges = store.stage_partitioned(MONTH_INDEX, moved if kept is None else kept.unionByName(moved),
-                                        ["bucket"], version=version, rebalance=True)
-    rows = [("fct_transactions", f, version, False) for f in rewritten]
-    # A month whose last row moved to another one received no files: it leaves the table.
-    emptied = store.current_fragments("fct_transactions").keys() & set(touched_months) - set(rewritten)
-    store._commit(rows + [(MONTH_INDEX, f, version, False) for f in ranges],
-                  removed=[("fct_transactions", f, version) for f in sorted(emptied)])
-    return rewritten
-
-
-def incremental_fact_refresh(spark: SparkSession, location: str, store: TableStore,
-                             watermark: str = "2024-07-01") -> DataFrame:
+    months = with_transaction_month(records, dates).select(*MONTH)
+    if spark.catalog.tableExists(mart):
+        in_range = F.floor(F.col("transaction_id") / range_width).cast("bigint")
+        ranges = [r.id_range for r in ids.select(in_range.alias("id_range")).distinct().collect()]
+        earlier = spark.table(lookup).where(F.col("id_range").isin(ranges))
+        months = months.unionByName(restrict_to(earlier, ids, "transaction_id").select(*MONTH))
+        touched = months.distinct().collect()
+        stored = spark.table(mart).where(_in_months(touched)).select(*records.columns)
+        rows = fact_rows(stored.unionByName(records))
+    else:
+        touched, rows = [], fact_rows(records)
+    written = replace_partitions(_balanced(rows), mart, MONTH, within=touched)
+    moved = restrict_to(spark.table(mart).where(_in_months(written)), ids, "transaction_id").select("transaction_id", *MONTH)
+    merge_by_range(moved, lookup, "transaction_id", lambda old, new: new if old is None else old.join(new, "transaction_id", "left_anti").unionByName(new),
+                   range_width)
+    return written
+
+
+def incremental_fact_refresh(spark: SparkSession, location: str, database: str, watermark: str = "2024-07-01") -> DataFrame:
     """Run 1 builds the mart from records loaded before ``watermark``; run 2
     applies the later records, rewriting only the months they touch.  Returns
     one row per stored partition with its row count and whether run 2
     rewrote it."""
     star = read_star(spark, location)
-    refresh_fact_partitions(store, star.fact.where(_before(watermark)), star.dates, full=True)
-    touched = refresh_fact_partitions(store, star.fact.where(~_before(watermark)), star.dates, full=False)
-    mart = store.read("fct_transactions")
-    frame = spark.createDataFrame([(f,) for f in touched] or [("",)], "fragment string")
-    counts = mart.groupBy("year", "month").agg(F.count(F.lit(1)).alias("transactions"))
-    name = F.concat(F.lit("year="), F.coalesce(F.col("year").cast("string"), F.lit(DEFAULT_PARTITION)),
-                    F.lit("/month="), F.coalesce(F.col("month").cast("string"), F.lit(DEFAULT_PARTITION)))
-    return (counts.withColumn("fragment", name)
-            .join(frame.withColumn("rewritten", F.lit(True)), "fragment", "left")
-            .select("year", "month", "transactions", F.coalesce("rewritten", F.lit(False)).alias("rewritten")))
-
-
-def upsert_batches(store: TableStore, batches: dict[str, DataFrame], table: str = "transactions",
-                   key: str = "transaction_id", bucket_width: int = 4096) -> None:
-    """Merge batches of records into a table keyed by ``key``.
-
-    The table is partitioned by key range (``key div bucket_width``), so a
-    batch reads and rewrites only the ranges its keys fall in; the list of
-    those ranges is all that reaches the driver.  Choose ``bucket_width`` so a
-    range holds about one file's worth of rows (millions of keys on a large
-    table).  Within a range a record
-    replaces the stored row when its ``loaded_at`` is later or equal; the
-    merge keeps the latest version per key, so it does not depend on the
-    order batches arrive in.  Each batch's id, row count and checksum are
-    committed together with its rows, and a batch already committed with the
-    same content is skipped, so a rerun after a stop resumes where it left off.
-    A batch that has received records since, such as a load period that is
-    still open, is merged again.
+    refresh_fact(star.fact.where(_before(watermark)), star.dates, database)
+    touched = refresh_fact(star.fact.where(~_before(watermark)), star.dates, database)
+    counts = spark.table(f"{database}.fct_transactions").groupBy(*MONTH).agg(F.count(F.lit(1)).alias("transactions"))
+    return counts.withColumn("rewritten", _in_months(touched))
+
+
+def upsert(records: DataFrame, table: str, key: str = "transaction_id", range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Merge records into ``table``, which keeps the latest loaded record of each ``key``.
+
+    Batches may come in any order and more than once; each reads and rewrites
+    only the key ranges it falls in.  Returns the stored rows of these ranges.
     """
-    done = store.markers(f"_{table}_batches")
-    for batch_id, records in sorted(batches.items()):
-        content = records.agg(F.count(F.lit(1)).alias("rows"),
-                              F.sum(F.xxhash64(*records.columns).cast("decimal(38,0)")).alias("checksum")).first()
-        mark = f"{batch_id}:{content.rows}:{content.checksum}"
-        if mark in done:
-            continue
-        keyed = records.withColumn("bucket", F.floor(F.col(key) / bucket_width).cast("bigint"))
-        touched = sorted(r.bucket for r in keyed.select("bucket").distinct().collect())
-        existing = store.read_partitions(table, [f"bucket={b}" for b in touched if b is not None])
-        if existing is not None:
-            keyed = existing.select(*keyed.columns).unionByName(keyed)
-        # One exchange by key range: the merge and the write of each range run
-        # in one task, so every range gets one file.
-        merged = current_transactions(keyed.repartition("bucket"), key=key, within=["bucket"])
-        store.publish_partitioned(table, merged, ["bucket"], markers={f"_{table}_batches": [mark]})
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        # One exchange serves the merge and leaves few files in each stored range.
+        return current_transactions((new if stored is None else stored.unionByName(new)).repartitionByRange(key), key=key)
+
+    return merge_by_range(records, table, key, merge, range_width)
 
 
 def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFrame]:
@@ -296,32 +205,34 @@ def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFr
 # --- jobs ----------------------------------------------------------------------
 
 
-def run_raw_star_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return raw_star_load(spark, location, _store(spark, output, "raw"))
+def run_raw_star_load(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    return raw_star_load(spark, location, database or new_database(spark))
 
 
-def run_table_full_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    store = _store(spark, output, "full_refresh")
-    return table_full_refresh(read_raw_table(spark, location, "fact_transactions"), store, "fact_transactions")
+def run_table_full_refresh(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Replace the table ``fact_transactions`` whole by the source rows."""
+    return replace_table(read_raw_table(spark, location, "fact_transactions"), f"{database or new_database(spark)}.fact_transactions")
 
 
-def run_bi_snapshot_import(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return bi_snapshot_import(spark, location, _store(spark, output, "bi_snapshot"))
+def run_bi_snapshot_import(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    return bi_snapshot_import(spark, location, database or new_database(spark))
 
 
-def run_mart_build(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    fact, _ = mart_build(spark, location, _store(spark, output, "marts"))
+def run_mart_build(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    fact, _ = mart_build(spark, location, database or new_database(spark))
     return fact
 
 
-def run_incremental_fact_refresh(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    return incremental_fact_refresh(spark, location, _store(spark, output, "incremental"))
+def run_incremental_fact_refresh(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    return incremental_fact_refresh(spark, location, database or new_database(spark))
 
 
-def run_transactions_upsert(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
-    store = _store(spark, output, "upsert")
-    upsert_batches(store, load_month_batches(read_raw_table(spark, location, "fact_transactions")))
-    return store.read("transactions").select(*[f.name for f in FACT_TRANSACTIONS.fields])
+def run_transactions_upsert(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
+    """Merge the records into the table ``transactions``, one load period after the other."""
+    table = f"{database or new_database(spark)}.transactions"
+    for _, records in sorted(load_month_batches(read_raw_table(spark, location, "fact_transactions")).items()):
+        upsert(records, table)
+    return spark.table(table).select(*[f.name for f in FACT_TRANSACTIONS.fields])
 
 
 # --- DuckDB statements stating what each job returns -------------------------------

@@ -1,20 +1,15 @@
 """Monthly revenue kept current while transaction records stream in.
 
-Records arrive in load order; a transaction may be re-sent as an exact copy
-or as a correction weeks later, and only its latest record counts.  Spark's
-file stream tracks which record files have been read; each micro-batch is
-merged into a keyed state table holding, per transaction, the record that
-currently counts (the table is partitioned by key range, so a batch rewrites
-only the ranges its keys fall in).  The batch's effect on the monthly totals
-is the new records' contributions minus the contributions of the records
-they replace; a copy replaces an identical record and changes nothing.
-
-Exactly once: the new state partitions, the batch's month changes and the
-batch id are committed together in one commit record.  A batch replayed
-after a stop either finds its id committed and is skipped, or recomputes the
-same changes from the same previous state.  No record is dropped for
-lateness, so the state is never expired: a correction arriving a year later
-still replaces the original.
+Records arrive in load order; a transaction may be re-sent as an exact copy or
+as a correction weeks later, and only its latest record counts.  Each
+micro-batch is merged into a stored table of the records that currently count,
+kept by ranges of transaction ids.  Every range has monthly totals of its own,
+and a batch recomputes those of the ranges it touches.
+
+What is stored depends only on which records have arrived.  Spark's file stream
+remembers which files it has read, and a batch that comes again after a stop
+gives the same tables.  No record is dropped for lateness: a correction
+arriving a year later still replaces the original.
 """
 
 from __future__ import annotations
@@ -23,114 +18,58 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paystar.functions.calendar import month_index
-from paystar.operators.current import current_transactions
+from paystar.operators.joins import attach
+from paystar.plans.warehouse import upsert
 from paystar.schemas import FACT_TRANSACTIONS
 from paystar.session import scratch_path
-from paystar.sources.store import TableStore, new_version
+from paystar.sources.catalog import RANGE_WIDTH, new_database, replace_partitions, replace_table
 from paystar.sources.tables import read_raw_table
 
-STATE_TABLE = "current_records"
-CHANGES_TABLE = "monthly_changes"
-TOTALS_TABLE = "monthly_revenue"
-BATCH_MARKER = "_stream_batches"
-
-
-def _prepared(records: DataFrame, dates: DataFrame, bucket_width: int) -> DataFrame:
-    """The columns a record contributes, with its month (NULL when its date
-    key is NULL or unknown) and its key-range bucket."""
-    calendar = dates.select("date_key", month_index().alias("month_index"))
-    return records.join(calendar, "date_key", "left").select(
-        "transaction_id", "loaded_at", "month_index", "interchange_fee", "scheme_fee", "fraud_loss",
-        F.floor(F.col("transaction_id") / bucket_width).cast("bigint").alias("bucket"))
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    counted = rows.where(F.col("month_index").isNotNull())
-    return counted.groupBy("month_index").agg(
-        (F.count(F.lit(1)) * sign).alias("d_transactions"),
-        (F.sum("interchange_fee") * sign).alias("d_interchange"),
-        (F.sum(F.coalesce("scheme_fee", F.lit(0))) * sign).alias("d_scheme"),
-        (F.sum(F.coalesce("fraud_loss", F.lit(0))) * sign).alias("d_loss"),
-        (F.count("fraud_loss") * sign).alias("d_loss_values"),
-        (F.count_if(F.col("fraud_loss") > 0) * sign).alias("d_fraud"))
-
-
-def apply_batch(store: TableStore, records: DataFrame, batch_id: int, dates: DataFrame,
-                bucket_width: int = 4096) -> None:
-    """Merge one micro-batch into the state and record its month changes."""
-    marker = str(batch_id)
-    if marker in store.markers(BATCH_MARKER):
-        return
-    batch = _prepared(records, dates, bucket_width)
-    ids = batch.select("transaction_id").distinct()
-    if store.exists(STATE_TABLE):
-        state = store.read(STATE_TABLE).select(*batch.columns)
-        previous = state.join(batch.select("bucket").distinct(), "bucket", "left_semi")
-    else:
-        previous = batch.limit(0)
-    latest = current_transactions(previous.unionByName(batch).drop("bucket")).withColumn(
-        "bucket", F.floor(F.col("transaction_id") / bucket_width).cast("bigint"))
-    replaced = previous.join(ids, "transaction_id", "left_semi")
-    updated = latest.join(ids, "transaction_id", "left_semi")
-    changes = _contributions(updated, 1).unionByName(_contributions(replaced, -1))
-    per_month = changes.groupBy("month_index").agg(
-        *[F.sum(c).alias(c) for c in changes.columns if c != "month_index"])
-    version, state_parts = store.stage_partitioned(STATE_TABLE, latest, ["bucket"])
-    _, change_parts = store.stage_partitioned(CHANGES_TABLE, per_month.withColumn("batch_id", F.lit(batch_id)),
-                                              ["batch_id"], version=version)
-    rows = [(STATE_TABLE, f, version, False) for f in state_parts]
-    rows += [(CHANGES_TABLE, f, version, False) for f in change_parts]
-    rows.append((BATCH_MARKER, marker, version, False))
-    store._commit(rows)
-
-
-def monthly_totals(changes: DataFrame) -> DataFrame:
-    """Monthly totals from all committed changes: count, net revenue (NULL
-    losses ignored by their sum) and fraud count."""
-    totals = changes.groupBy("month_index").agg(
-        F.sum("d_transactions").alias("transaction_count"), F.sum("d_interchange").alias("_i"),
-        F.sum("d_scheme").alias("_s"), F.sum("d_loss").alias("_l"), F.sum("d_loss_values").alias("_n"),
-        F.sum("d_fraud").alias("fraud_count"))
-    net = (F.col("_i") - F.col("_s") - F.when(F.col("_n") > 0, F.col("_l"))).cast("decimal(22,2)")
-    return totals.where(F.col("transaction_count") > 0).select(
-        F.floor(F.col("month_index") / 12).cast("int").alias("year"),
-        (F.col("month_index") % 12 + 1).cast("int").alias("month"),
-        "transaction_count", net.alias("net_revenue"), "fraud_count")
-
-
-def start_monthly_revenue(spark: SparkSession, source: str, dates: DataFrame, store: TableStore,
-                          checkpoint: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True):
-    """Start the stream over Parquet record files under ``source``.
-
-    After every batch ``monthly_revenue`` is republished from the committed
-    changes, so readers always see complete, current totals.
-    """
+
+def apply_batch(records: DataFrame, dates: DataFrame, database: str, range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Merge records into the stored ones and return the updated table ``monthly_revenue``."""
+    spark = records.sparkSession
+    rows = attach(records, dates.select("date_key", month_index().alias("month_index")), "date_key", ["month_index"]).select(
+        "transaction_id", "loaded_at", "month_index", "interchange_fee", "scheme_fee", "fraud_loss")
+    touched = upsert(rows, f"{database}.current_records", range_width=range_width)
+    # Transactions without a known month keep their range present; they are left out of the totals.
+    parts = touched.groupBy("id_range", "month_index").agg(
+        F.count("*").alias("transactions"), F.sum("interchange_fee").alias("interchange"), F.sum("scheme_fee").alias("scheme"),
+        F.sum("fraud_loss").alias("loss"), F.count_if(F.col("fraud_loss") > 0).alias("fraud"))
+    replace_partitions(parts, f"{database}.revenue_by_range", ["id_range"])
+    net = F.sum("interchange") - F.sum("scheme") - F.sum("loss")
+    totals = spark.table(f"{database}.revenue_by_range").where("month_index is not null").groupBy("month_index").agg(
+        F.sum("transactions").alias("transaction_count"), net.cast("decimal(22,2)").alias("net_revenue"), F.sum("fraud").alias("fraud_count"))
+    return replace_table(totals.select(
+        F.floor(F.col("month_index") / 12).cast("int").alias("year"), (F.col("month_index") % 12 + 1).cast("int").alias("month"),
+        "transaction_count", "net_revenue", "fraud_count"), f"{database}.monthly_revenue")
+
+
+def start_monthly_revenue(spark: SparkSession, source: str, dates: DataFrame, database: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over Parquet record files under ``source``; every batch updates ``monthly_revenue``."""
     reader = spark.readStream.schema(FACT_TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(source)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, dates)
-        store.publish({TOTALS_TABLE: monthly_totals(store.read(CHANGES_TABLE))})
+    def write_batch(batch: DataFrame, _: int) -> None:
+        apply_batch(batch, dates, database)
 
-    writer = records.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
-def run_streaming_monthly_revenue(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+def run_streaming_monthly_revenue(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:
     """Stream the fact table's records to completion and return the totals."""
-    root = output or scratch_path(spark, "streaming_monthly_revenue", new_version())
-    store = TableStore(spark, f"{root}/tables")
-    dates = read_raw_table(spark, location, "dim_date")
+    database = database or new_database(spark)
     # A file stream reads a folder or a glob; this glob matches the fact table alone.
     source = os.path.join(location, "fact_transactions[.]parquet")
-    start_monthly_revenue(spark, source, dates, store, f"{root}/checkpoint").awaitTermination()
-    return store.read(TOTALS_TABLE)
+    start_monthly_revenue(spark, source, read_raw_table(spark, location, "dim_date"), database,
+                          scratch_path(spark, database, "stream")).awaitTermination()
+    return spark.table(f"{database}.monthly_revenue")
 
 
 STREAMING_MONTHLY_REVENUE_SQL = """

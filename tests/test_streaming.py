@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from paystar.sources.store import TableStore
+from paystar.sources.catalog import new_database
 from paystar.sources.tables import read_raw_table
 from paystar.streaming import monthly_revenue as mr
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, duck, rows_of_duck, rows_of_spark
@@ -28,20 +28,21 @@ def test_batches_in_load_order_restart_and_replay(spark):
     for p in periods:
         fact.where(period == p).coalesce(1).write.mode("append").parquet(source)
     dates = read_raw_table(spark, location, "dim_date")
-    store = TableStore(spark, f"{root}/tables")
-    query = mr.start_monthly_revenue(spark, source, dates, store, f"{root}/checkpoint", max_files_per_trigger=1)
+    database = new_database(spark)
+    totals = lambda: rows_of_spark(spark.table(f"{database}.monthly_revenue"))
+    query = mr.start_monthly_revenue(spark, source, dates, database, f"{root}/checkpoint", max_files_per_trigger=1)
     query.awaitTermination()
     expected = rows_of_duck(duck(location), mr.STREAMING_MONTHLY_REVENUE_SQL)
-    assert len(store.markers(mr.BATCH_MARKER)) == len(periods) > 1
-    assert_rows_match(rows_of_spark(store.read(mr.TOTALS_TABLE)), expected)
+    assert len(periods) > 1
+    assert_rows_match(totals(), expected)
 
     # A restart on the same checkpoint finds nothing new and changes nothing.
-    mr.start_monthly_revenue(spark, source, dates, store, f"{root}/checkpoint").awaitTermination()
-    assert_rows_match(rows_of_spark(store.read(mr.TOTALS_TABLE)), expected)
+    mr.start_monthly_revenue(spark, source, dates, database, f"{root}/checkpoint").awaitTermination()
+    assert_rows_match(totals(), expected)
 
-    # Replaying an already committed batch is skipped.
-    mr.apply_batch(store, fact, 0, dates)
-    assert_rows_match(rows_of_spark(mr.monthly_totals(store.read(mr.CHANGES_TABLE))), expected)
+    # Nor does a batch that comes again.
+    mr.apply_batch(fact.where(period == periods[0]), dates, database)
+    assert_rows_match(totals(), expected)
 
 
 def test_neighbouring_files_are_ignored(spark):

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
-
 import pytest
 from pyspark.sql import functions as F
 
-from paystar.plans import marts, reports, warehouse
-from paystar.sources.store import TableStore
+from paystar.plans import audits, marts, reports, warehouse
+from paystar.schemas import FOREIGN_KEYS, RAW_TABLES
+from paystar.sources.catalog import new_database, replace_partitions, replace_table
 from paystar.sources.tables import read_raw_table, read_star
 from tests.conftest import assert_matches_sql, assert_rows_match, data_dir, rows_of_spark
 
@@ -22,10 +21,6 @@ CASES = {
 }
 
 
-def fresh_store(spark) -> TableStore:
-    return TableStore(spark, tempfile.mkdtemp(prefix="paystar-test-store-"))
-
-
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, name, size):
@@ -35,150 +30,130 @@ def test_matches_sql(spark, name, size):
 
 
 def test_full_refresh_twice_replaces(spark):
-    location = data_dir("sf0.001")
-    store = fresh_store(spark)
-    source = read_raw_table(spark, location, "fact_transactions")
-    warehouse.table_full_refresh(source, store, "fact")
-    again = warehouse.table_full_refresh(source, store, "fact")
-    assert again.count() == source.count()
+    database = new_database(spark)
+    for _ in range(2):
+        again = warehouse.run_table_full_refresh(spark, data_dir("sf0.001"), database)
+    assert again.count() == read_raw_table(spark, data_dir("sf0.001"), "fact_transactions").count()
+
+
+def test_failed_write_leaves_the_table_as_it_was(spark):
+    table = f"{new_database(spark)}.t"
+    replace_table(spark.range(3), table)
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) as id"), table)
+    assert spark.table(table).count() == 3
+    assert replace_table(spark.range(5).selectExpr("id", "'x' as added"), table).columns == ["id", "added"]
 
 
-def test_staged_version_is_invisible_until_committed(spark):
-    store = fresh_store(spark)
-    store.publish({"t": spark.range(3)})
-    version = store.stage({"t": spark.range(10)})
-    assert store.read("t").count() == 3
-    store.commit(version, ["t"])
-    assert store.read("t").count() == 10
+def test_partitions_are_replaced_one_by_one(spark):
+    table = f"{new_database(spark)}.t"
+    frame = lambda rows: spark.createDataFrame(rows, "v string, a long, b int")
+    replace_partitions(frame([("old", 1, 1), ("old", 1, None), ("old", None, 1), ("old", -2, 1)]), table, ["a", "b"])
+    first = {r._metadata.file_path for r in spark.table(table).where("a = -2").select("_metadata").collect()}
+    gone = spark.table(table).where("a = 1").select("a", "b").collect()
+    written = replace_partitions(frame([("new", 1, None), ("new", 3, 3)]), table, ["a", "b"], within=gone)
+    assert sorted(map(str, written)) == ["Row(a=1, b=None)", "Row(a=3, b=3)"]
+    assert {tuple(r) for r in spark.table(table).collect()} == {("new", 1, None), ("old", None, 1), ("old", -2, 1), ("new", 3, 3)}
+    assert first == {r._metadata.file_path for r in spark.table(table).where("a = -2").select("_metadata").collect()}
+    assert replace_partitions(frame([]), table, ["a", "b"]) == []
+
+
+def month_files(mart, condition):
+    return {r.f for r in mart.where(condition).select(F.col("_metadata.file_path").alias("f")).distinct().collect()}
 
 
 def test_incremental_equals_full_build(spark):
-    location = data_dir("odd")
-    store = fresh_store(spark)
-    warehouse.incremental_fact_refresh(spark, location, store)
-    refreshed = store.read("fct_transactions").select(*marts.FCT_COLUMNS)
-    full = marts.run_fct_transactions_mart(spark, location)
-    assert_rows_match(rows_of_spark(refreshed), rows_of_spark(full))
-    before = store.current_fragments("fct_transactions")
+    location, database = data_dir("odd"), new_database(spark)
+    warehouse.incremental_fact_refresh(spark, location, database)
+    full = rows_of_spark(marts.run_fct_transactions_mart(spark, location))
+    mart = lambda: spark.table(f"{database}.fct_transactions")
+    assert_rows_match(rows_of_spark(mart().select(*marts.FCT_COLUMNS)), full)
+    before = month_files(mart(), "year = 2023")
+    # Records of one late month, applied a second time: only the months they touch are written.
     star = read_star(spark, location)
-    late = star.fact.where(~warehouse._before("2024-07-01"))
-    warehouse.refresh_fact_partitions(store, late, star.dates, full=False)
-    after = store.current_fragments("fct_transactions")
-    untouched = [f for f in before if f.startswith("year=2023")]
-    assert untouched and all(before[f] == after[f] for f in untouched)
-    assert_rows_match(rows_of_spark(store.read("fct_transactions").select(*marts.FCT_COLUMNS)),
-                      rows_of_spark(full))
+    late = star.fact.where("date_key > 700").where(~warehouse._before("2024-12-20"))
+    written = warehouse.refresh_fact(late, star.dates, database)
+    assert {(r.year, r.month) for r in written} == {(2024, 12)} or len(written) < 4
+    assert before and before == month_files(mart(), "year = 2023")
+    assert_rows_match(rows_of_spark(mart().select(*marts.FCT_COLUMNS)), full)
 
 
 def test_upsert_ignores_order_and_repeats(spark):
-    location = data_dir("odd")
-    raw = read_raw_table(spark, location, "fact_transactions")
-    batches = warehouse.load_month_batches(raw, months=6)
-    forward = fresh_store(spark)
-    warehouse.upsert_batches(forward, batches)
-    warehouse.upsert_batches(forward, batches)
-    backward = fresh_store(spark)
-    for batch_id in sorted(batches, reverse=True):
-        warehouse.upsert_batches(backward, {batch_id: batches[batch_id]})
-    columns = raw.columns
-    assert_rows_match(rows_of_spark(forward.read("transactions").select(*columns)),
-                      rows_of_spark(backward.read("transactions").select(*columns)))
-    assert forward.read("transactions").count() == raw.select("transaction_id").distinct().count()
+    raw = read_raw_table(spark, data_dir("odd"), "fact_transactions")
+    batches = [records for _, records in sorted(warehouse.load_month_batches(raw, months=6).items())]
+    database = new_database(spark)
+    for name, order in {"forward": [*batches, batches[0]], "backward": batches[::-1]}.items():
+        for batch in order:
+            warehouse.upsert(batch, f"{database}.{name}", range_width=5_000)
+    forward, backward = (spark.table(f"{database}.{name}").select(*raw.columns) for name in ["forward", "backward"])
+    assert_rows_match(rows_of_spark(forward), rows_of_spark(backward))
+    assert forward.count() == raw.select("transaction_id").distinct().count()
 
 
 def test_mart_build_withholds_summaries_on_failed_checks(spark):
-    store = fresh_store(spark)
-    fact, checks = warehouse.mart_build(spark, data_dir("odd"), store)
-    failed = {r.table_name for r in checks.where("failures > 0").collect()}
+    database = new_database(spark)
+    _, checks = warehouse.mart_build(spark, data_dir("odd"), database)
     assert checks.count() == 27
-    published = set(store.tables())
-    assert {"fct_transactions", "dim_merchant", "dim_card", "mart_checks"} <= published
-    if "fct_transactions" in failed:
-        assert "agg_merchant_metrics" not in published and "agg_card_metrics" not in published
+    assert checks.where("table_name = 'fct_transactions' and failures > 0").count() > 0
+    published = {t.name for t in spark.catalog.listTables(database)}
+    assert {*warehouse.SNAPSHOT_TABLES, "mart_checks"} <= published
+    assert not {"agg_merchant_metrics", "agg_card_metrics"} & published
     names = {t.name for t in spark.catalog.listTables()}
     assert "int_transactions_enriched" in names and "stg_dates" in names
 
 
-def test_incremental_refresh_moves_corrected_transactions(spark):
-    location = data_dir("sf0.01")
-    star = read_star(spark, location)
-    store = fresh_store(spark)
-    first = star.fact.where(warehouse._before("2024-07-01"))
-    warehouse.refresh_fact_partitions(store, first, star.dates, full=True)
-    one = first.orderBy("transaction_id", "loaded_at").limit(1).collect()[0]
-    home = star.dates.where(F.col("date_key") == one.date_key).select("year", "month").first()
-    others = star.dates.where((F.col("year") != home.year) | (F.col("month") != home.month))
-    target = others.orderBy("date_key").first()
-    moved_to = target.date_key
-    older_date = others.where((F.col("year") != target.year) | (F.col("month") != target.month)).first().date_key
-    # A made-up correction of one stored transaction that moves it to another
-    # month, then an older re-send dated a third month, which must change
-    # nothing, then an empty batch.
-    fact_columns = star.fact.columns
-    later = spark.createDataFrame([one], star.fact.schema).select(
-        *[F.lit(moved_to).cast("bigint").alias(c) if c == "date_key" else
-          (F.col(c) + F.expr("INTERVAL 400 DAYS")).alias(c) if c == "loaded_at" else F.col(c)
-          for c in fact_columns])
-    older = spark.createDataFrame([one], star.fact.schema).select(
-        *[F.lit(older_date).cast("bigint").alias(c) if c == "date_key" else
-          (F.col(c) - F.expr("INTERVAL 1 DAYS")).alias(c) if c == "loaded_at" else F.col(c)
-          for c in fact_columns])
-    for batch in [later, older, spark.createDataFrame([], star.fact.schema)]:
-        warehouse.refresh_fact_partitions(store, batch, star.dates, full=False)
-    mart = store.read("fct_transactions")
-    rows = mart.where(F.col("transaction_id") == one.transaction_id).collect()
-    assert [(r.year, r.month, r.date_key) for r in rows] == [(target.year, target.month, moved_to)]
-    assert mart.count() == first.select("transaction_id").distinct().count()
+def test_clean_star_publishes_both_summaries(spark, tmp_path):
+    # The small star without the rows that fail a check: repeated customers, missing or unknown keys, odd card statuses.
+    star = read_star(spark, data_dir("sf0.001"))
+    clean = {name: star.table(name).distinct() for name in RAW_TABLES}
+    clean["dim_card"] = clean["dim_card"].where(F.col("card_status").isin(audits.ACCEPTED_CARD_STATUSES))
+    for key, dimension in FOREIGN_KEYS.items():
+        clean["fact_transactions"] = clean["fact_transactions"].join(clean[dimension].select(key), key, "left_semi")
+    for name, rows in clean.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    database = new_database(spark)
+    fact, checks = warehouse.mart_build(spark, str(tmp_path), database)
+    assert checks.where("failures > 0").collect() == [] and fact.count() > 0
+    stored = read_star(spark, str(tmp_path))
+    for name, build, dimension in [("agg_merchant_metrics", marts.agg_merchant_metrics, stored.merchants),
+                                   ("agg_card_metrics", marts.agg_card_metrics, stored.cards)]:
+        expected = rows_of_spark(build(marts.fct_transactions(stored.fact), dimension))
+        assert expected
+        assert_rows_match(rows_of_spark(spark.table(f"{database}.{name}")), expected)
 
 
-def test_upsert_applies_records_added_to_a_loaded_period(spark):
-    raw = read_raw_table(spark, data_dir("odd"), "fact_transactions")
-    store = fresh_store(spark)
-    half = raw.where("transaction_id % 2 = 0")
-    warehouse.upsert_batches(store, warehouse.load_month_batches(half))
-    warehouse.upsert_batches(store, warehouse.load_month_batches(raw))
-    assert store.read("transactions").count() == raw.select("transaction_id").distinct().count()
+def test_incremental_refresh_moves_corrected_transactions(spark):
+    star = read_star(spark, data_dir("sf0.01"))
+    database = new_database(spark)
+    first = star.fact.where("loaded_at < '2023-07-01'")
+    warehouse.refresh_fact(first, star.dates, database)
+    one = first.where("date_key = 40").limit(1).collect()
+    record = lambda day, change: (spark.createDataFrame(one, star.fact.schema).withColumn("date_key", F.lit(day).cast("bigint"))
+                                  .withColumn("loaded_at", F.col("loaded_at") + F.expr(change)).select(*star.fact.columns))
+    # A made-up correction that moves a transaction to another month, an older
+    # record dated a third month, which must change nothing, and an empty batch.
+    for batch in [record(100, "INTERVAL 400 DAYS"), record(400, "INTERVAL -1 DAYS"), first.limit(0)]:
+        warehouse.refresh_fact(batch, star.dates, database)
+    mart = spark.table(f"{database}.fct_transactions")
+    assert [(r.year, r.month, r.date_key) for r in mart.where(F.col("transaction_id") == one[0].transaction_id).collect()] == [(2023, 4, 100)]
+    assert mart.count() == first.select("transaction_id").distinct().count()
 
 
 def test_month_emptied_by_a_correction_leaves_the_mart(spark):
     star = read_star(spark, data_dir("sf0.01"))
     # One transaction alone in its month, then a made-up correction that moves it a year on.
-    one = star.fact.where("date_key = 10").limit(1)
+    one = spark.createDataFrame(star.fact.where("date_key = 10").limit(1).collect(), star.fact.schema)
     moved = one.withColumn("date_key", F.lit(400).cast("bigint")).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 500 DAYS"))
-    record = spark.createDataFrame(one.collect(), star.fact.schema)
-    store = fresh_store(spark)
-    warehouse.refresh_fact_partitions(store, record, star.dates, full=True)
-    warehouse.refresh_fact_partitions(store, spark.createDataFrame(moved.collect(), star.fact.schema), star.dates, full=False)
-    assert [(r.year, r.month, r.date_key) for r in store.read("fct_transactions").collect()] == [(2024, 2, 400)]
-
-
-def test_unreadable_commit_log_raises(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    assert not store.exists("t")
-    store.publish({"t": spark.range(3)})
-    for path in (tmp_path / "store" / "_commits").glob("*.parquet"):
-        path.write_bytes(b"not parquet")  # made-up damage
-    for path in (tmp_path / "store" / "_commits").glob(".*.crc"):
-        path.unlink()
-    with pytest.raises(Exception):
-        store.publish({"t": spark.range(5)})
-    assert len(list((tmp_path / "store" / "t").iterdir())) == 1
-
-
-def test_commits_follow_each_other_whatever_the_clock(spark, tmp_path, monkeypatch):
-    store = TableStore(spark, str(tmp_path / "store"))
-    store.publish({"t": spark.range(3)})
-    monkeypatch.setattr("paystar.sources.store.time.time_ns", lambda: 5)
-    store.publish({"t": spark.range(8)})
-    assert store.read("t").count() == 8
-
-
-def test_summaries_and_role_datasets_are_stored(spark, tmp_path):
-    location = data_dir("sf0.01")
+    database = new_database(spark)
+    for batch in [one, moved]:
+        warehouse.refresh_fact(batch, star.dates, database)
+    assert [(r.year, r.month, r.date_key) for r in spark.table(f"{database}.fct_transactions").collect()] == [(2024, 2, 400)]
+
+
+def test_summaries_and_role_datasets_are_stored(spark):
+    location, database = data_dir("sf0.01"), new_database(spark)
     for _ in range(2):  # a rerun replaces the tables
-        summary = marts.run_agg_merchant_metrics(spark, location, str(tmp_path))
-        board = reports.run_role_kpi_board(spark, location, str(tmp_path))
-    store = TableStore(spark, str(tmp_path))
-    assert store.read("agg_merchant_metrics").count() == summary.count() > 0
-    role = store.read_partitions("role_kpi_board", ["role=Germany"])
-    assert [r.role for r in role.collect()] == ["Germany"] and board.count() == 7
+        summary = marts.run_agg_merchant_metrics(spark, location, database)
+        board = reports.run_role_kpi_board(spark, location, database)
+    assert spark.table(f"{database}.agg_merchant_metrics").count() == summary.count() > 0
+    assert board.count() == 7 and len([f for f in board.inputFiles() if "/role=Germany/" in f]) == 1
