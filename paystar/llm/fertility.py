@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from paystar.llm.common import read_table, saved, tokenizer_file
+from paystar.operators.joins import broadcast_checked
 
 SYMBOLS = "#*$%&|<>"
 # Characters that separate words; bytes.split() splits at these.
@@ -156,7 +157,8 @@ def judge_texts(documents: DataFrame, model: bytes, id_column: str = "doc_id", t
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = saved(texts.select("id", "language", "found.*").withColumn("base_failed", failed)
                      .withColumn("size", F.floor(F.log2(F.greatest("n_words", F.lit(1))))))
-    ranges = usual_ranges(measured.where("not base_failed"))
+    # One row per language and size: few enough to send them to the texts.
+    ranges = broadcast_checked(usual_ranges(measured.where("not base_failed")))
     unusual = F.array_compact(F.array(*(F.when(~F.col(name).between(F.col(f"{name}_range.low"), F.col(f"{name}_range.high")), name) for name in MEASURES)))
     return (measured.join(ranges, ["language", "size"], "left")
             .select("id", *COUNTS, *MEASURES, "base_failed", unusual.alias("unusual"))

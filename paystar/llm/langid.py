@@ -25,6 +25,8 @@ from paystar.llm.common import read_table, saved, tokenizer_file
 WORDS = re.compile(r"[^\W\d_]{1,24}")
 LEAST = 1e-10
 UNDETERMINED = "und"
+# Characters of texts whose words are held at once, and words that are scored at once.
+GROUP_CHARS, WORDS_AT_ONCE = 1_000_000, 5_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -118,15 +120,25 @@ class PieceModel:
         """Takes the expected counts of pieces for their probabilities."""
         self.chances = np.maximum((expected + 0.01) / (expected + 0.01).sum(0), LEAST)
 
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
         """Most probable language of each text and its posterior probability."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text or "")
+            if size > GROUP_CHARS:
+                yield from self._predict_group(group)
+                group, size = [], 0
+        yield from self._predict_group(group)
+
+    def _predict_group(self, texts: list[str | None]) -> list[tuple[str, float]]:
         words = [words_of(text) for text in texts]
         new = set().union(*words) - self.words.keys()
         if len(self.words) + len(new) > self.remembered:
             self.words, self.scores, new = {}, self.scores[:0], set().union(*words)
         added = sorted(new)
         self.words.update(zip(added, range(len(self.words), len(self.words) + len(added))))
-        self.scores = np.concatenate([self.scores, *(self.word_scores(added[i:i + 50_000]) for i in range(0, len(added), 50_000))])
+        self.scores = np.concatenate([self.scores, *(self.word_scores(added[i:i + WORDS_AT_ONCE]) for i in range(0, len(added), WORDS_AT_ONCE))])
         found = []
         for own in words:
             if not own or not self.languages:
@@ -201,7 +213,7 @@ def language_column(spark: SparkSession, model: PieceModel, text: Column | str)
 
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(texts: pa.Array) -> pa.Array:
-        found = shared.value.predict(texts.to_pylist())
+        found = [*shared.value.predict(text.as_py() for text in texts)]
         return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()),
                                            pa.array([score for _, score in found], pa.float64())], ["lang_pred", "score"])
 

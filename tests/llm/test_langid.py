@@ -47,7 +47,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_nothing_to_learn_from(spark):
     model = langid.train(spark.createDataFrame([], "doc_id long, text string, lang string"), PIECES)
-    assert model.predict(["a text", None]) == [("und", 0.0)] * 2
+    assert [*model.predict(["a text", None])] == [("und", 0.0)] * 2
 
 
 def test_each_language_keeps_its_own_most_frequent_words(spark):
