@@ -3,12 +3,14 @@
 Every window of ``length`` bytes is named by the smallest hash among the
 20-byte strings in it, its anchor.  Equal windows have equal anchors, and one
 anchor stands for a run of windows.  Where a whole run occurs in an earlier
-document, one comparison settles it.  Only at the borders of repeated passages,
-where an anchor occurs with different surroundings, are single windows compared.
+document, one comparison settles it.  At the borders of repeated passages, where
+an anchor occurs with different surroundings, longer anchors name shorter runs,
+and only where those differ as well are single windows compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from paystar.llm.common import read_table, saved, sha256, struct_lists
 
-ANCHOR = 20
+#: Bytes of an anchor in the first comparison and in that of what it leaves open.
+ANCHORS = (20, 36)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 1 << 64))
+RUNS = "array<struct<anchor:long,run:long,first:int,last:int>>"
 SPANS = "array<struct<begin:int,end:int>>"
 
 
@@ -61,12 +65,12 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (width - size)], values[width - size:])
 
 
-def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_runs(text: bytes, length: int, anchor: int = ANCHORS[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with a common anchor: hash of the anchor, hash of the run, first and last window."""
-    windows, grams = window_hashes(text, [length, ANCHOR])
+    windows, grams = window_hashes(text, [length, anchor])
     if not len(windows):
         return windows, windows, np.empty(0, np.int32), np.empty(0, np.int32)
-    least = _sliding(grams, length - ANCHOR + 1, np.minimum)
+    least = _sliding(grams, length - anchor + 1, np.minimum)
     changes = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     # In periodic text a run can be long; in parts of up to ``length`` windows, the first and the last show all bytes.
     pieces = (np.diff(changes, append=len(least)) - 1) // length + 1
@@ -75,44 +79,81 @@ def anchored_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return least[first], _mixed(windows[first], windows[last]) + (last - first).astype(np.uint64), first.astype(np.int32), last.astype(np.int32)
 
 
-def repeated_spans(documents: DataFrame, id_column: str, text_column: str, length: int) -> DataFrame:
-    """Rows (id, mark, spans): bytes of each text covered by strings that also stand in a document with a smaller id."""
-    rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("mark"), F.col(text_column).alias("text"))
-    rows = rows.where(F.octet_length("text") >= length)
+def _open_windows(texts: pa.Array, judged: pa.Array, length: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each text with a flag for every window, whether it is in a run that is not repeated as a whole, and first and last of the repeated runs."""
+    fields = judged.flatten()
+    firsts, lasts = fields.field("first").to_numpy(), fields.field("last").to_numpy()
+    is_open = ~fields.field("repeated").to_numpy(zero_copy_only=False).astype(bool)
+    ends = np.cumsum([0, *(count or 0 for count in judged.value_lengths().to_pylist())])
+    for text, a, b in zip(texts, ends, ends[1:]):
+        own, settled = np.flatnonzero(is_open[a:b]) + a, np.flatnonzero(~is_open[a:b]) + a
+        # A text without runs need not be looked at.
+        data = text.as_py().encode() if b > a else b""
+        borders = np.zeros(max(len(data) - length + 1, 0) + 1, np.int32)
+        np.add.at(borders, firsts[own], 1)
+        np.add.at(borders, lasts[own] + 1, -1)
+        yield data, np.cumsum(borders[:-1]) > 0, firsts[settled], lasts[settled]
 
-    @F.arrow_udf("array<struct<anchor:long,run:long,first:int,last:int>>")
-    def runs(texts: pa.Array) -> pa.Array:
-        found = [anchored_runs(text.encode(), length) for text in texts.to_pylist()]
-        return struct_lists([(anchor.view(np.int64), run.view(np.int64), *places) for anchor, run, *places in found], ["anchor", "run", "first", "last"])
 
-    @F.arrow_udf("array<struct<low:long,high:long,first:int>>")
-    def single(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        found, fields = [], wanted.flatten()
-        firsts, lasts = fields.field("first").to_numpy(), fields.field("last").to_numpy()
-        ends = np.cumsum([0, *wanted.value_lengths().to_pylist()])
-        for text, a, b in zip(texts.to_pylist(), ends, ends[1:]):
-            low, high = (window_hashes(text.encode(), [length], seed)[0] for seed in (1, 2))
-            borders = np.zeros(len(low) + 1, np.int32)
-            np.add.at(borders, firsts[a:b], 1)
-            np.add.at(borders, lasts[a:b] + 1, -1)
-            places = np.flatnonzero(np.cumsum(borders[:-1]))
-            found.append((low[places].view(np.int64), high[places].view(np.int64), places.astype(np.int32)))
-        return struct_lists(found, ["low", "high", "first"])
-
-    places = rows.select("id", "mark", F.inline(runs("text")))
+def _per_text(runs: DataFrame, name: str) -> DataFrame:
+    """One row (id, mark, ``name``) with the list of a text's runs (first, last, repeated)."""
+    return runs.groupBy("id", "mark").agg(F.collect_list(F.struct("first", "last", "repeated")).alias(name))
+
+
+def _judged(runs: DataFrame) -> DataFrame:
+    """Runs that an earlier document has as a whole (``repeated``), and those that it may have in part.
+
+    The first document with a run stands for it among the anchor's other runs.
+    """
     by_anchor, by_run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    judged = saved(places.repartition("anchor")
-                   .withColumn("varied", F.min("run").over(by_anchor) != F.max("run").over(by_anchor))
-                   .withColumn("repeated", F.min("id").over(by_run) < F.col("id"))
-                   .where("varied or repeated").select("id", "mark", "first", "last", "repeated"))
+    return (runs.repartition("anchor")
+            .withColumn("repeated", F.min("id").over(by_run) < F.col("id"))
+            .withColumn("varied", F.min("run").over(by_anchor) != F.max("run").over(by_anchor))
+            .where("varied or repeated").select("id", "mark", "first", "last", "repeated"))
+
+
+def with_repeats(rows: DataFrame, length: int) -> DataFrame:
+    """``rows`` with two lists of runs of windows, whole and rest.
+
+    Those marked ``repeated`` also stand in a document with a smaller id;
+    together they are all such windows.  ``rows`` has the columns id, mark and
+    text; id and mark together name a text.  Every step joins the unfiltered
+    rows on them, so that all steps share one shuffle of the texts.
+    """
+
+    @F.arrow_udf(RUNS)
+    def runs(texts: pa.Array) -> pa.Array:
+        found = [anchored_runs((text or "").encode(), length) for text in texts.to_pylist()]
+        return struct_lists([(anchor.view(np.int64), run.view(np.int64), *places) for anchor, run, *places in found], ["anchor", "run", "first", "last"])
 
-    # The first document with a run stands for it among the anchor's other runs.
-    borders = judged.where("not repeated").groupBy("id", "mark").agg(F.collect_list(F.struct("first", "last")).alias("wanted"))
-    windows = rows.join(borders, ["id", "mark"]).select("id", "mark", F.inline(single("text", "wanted")))
-    earlier = F.min("id").over(Window.partitionBy("low", "high")) < F.col("id")
-    found = (judged.where("repeated").select("id", "mark", "first", "last")
-             .unionByName(windows.withColumn("repeated", earlier).where("repeated").select("id", "mark", "first", F.col("first").alias("last"))))
-    return found.groupBy("id", "mark").agg(F.collect_set(F.struct(F.col("first").alias("begin"), (F.col("last") + length).alias("end"))).alias("spans"))
+    @F.arrow_udf(RUNS)
+    def shorter_runs(texts: pa.Array, judged: pa.Array) -> pa.Array:
+        found = []
+        for data, is_open, *_ in _open_windows(texts, judged, length):
+            anchor, run, first, last = anchored_runs(data, length, ANCHORS[1])
+            kept = np.logical_or.reduceat(is_open, first) if len(first) else np.empty(0, bool)
+            found.append((anchor[kept].view(np.int64), run[kept].view(np.int64), first[kept], last[kept]))
+        return struct_lists(found, ["anchor", "run", "first", "last"])
+
+    # Runs that are settled go along with their number of windows; a window to compare has the number 0.
+    @F.arrow_udf("array<struct<low:long,high:long,first:int,settled:int>>")
+    def single(texts: pa.Array, judged: pa.Array) -> pa.Array:
+        found = []
+        for data, is_open, first, last in _open_windows(texts, judged, length):
+            places = np.concatenate([np.flatnonzero(is_open), first]).astype(np.int32)
+            low, high = (window_hashes(data, [length], seed)[0][places] for seed in (1, 2))
+            settled = np.concatenate([np.zeros(len(places) - len(first), np.int32), last - first + 1]).astype(np.int32)
+            found.append((low.view(np.int64), high.view(np.int64), places, settled))
+        return struct_lists(found, ["low", "high", "first", "settled"])
+
+    whole = saved(_per_text(_judged(rows.where(F.octet_length("text") >= length).select("id", "mark", F.inline(runs("text")))), "whole"))
+    compared = rows.join(whole, ["id", "mark"], "left")
+    parts = _per_text(_judged(compared.select("id", "mark", F.inline(shorter_runs("text", "whole")))), "parts")
+    windows = rows.join(parts, ["id", "mark"], "left").select("id", "mark", F.inline(single("text", "parts")))
+    repeated = (F.col("settled") > 0) | (F.min("id").over(Window.partitionBy("low", "high")) < F.col("id"))
+    windows = (windows.withColumn("repeated", repeated).where("repeated")
+               .withColumn("last", F.col("first") + F.greatest(F.col("settled") - 1, F.lit(0))))
+    return compared.join(_per_text(windows, "rest"), ["id", "mark"], "left")
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50) -> DataFrame:
@@ -128,11 +169,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
         raise ValueError("length must be at least 50")
 
     @F.arrow_udf(f"struct<spans:{SPANS},kept:binary>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, *judged: pa.Array) -> pa.Array:
         rows = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+        for text, *own in zip(texts.to_pylist(), *(runs.to_pylist() for runs in judged)):
             text, runs = (text or "").encode(), []
-            for begin, end in sorted((one["begin"], one["end"]) for one in own or []):
+            for begin, end in sorted((one["first"], one["last"] + length) for part in own for one in part or [] if one["repeated"]):
                 if runs and begin <= runs[-1]["end"]:
                     runs[-1]["end"] = max(end, runs[-1]["end"])
                 else:
@@ -141,10 +182,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
             rows.append({"spans": runs, "kept": b"".join(text[a:b] for a, b in zip(borders[::2], borders[1::2]))})
         return pa.array(rows, pa.struct({"spans": pa.list_(pa.struct({"begin": pa.int32(), "end": pa.int32()})), "kept": pa.binary()}))
 
-    found = repeated_spans(documents, id_column, text_column, length)
     rows = documents.select(F.col(id_column).alias("id"), F.hash(text_column).alias("mark"), F.col(text_column).alias("text"))
-    return (rows.join(found, ["id", "mark"], "left")
-            .select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "spans").alias("cut"))
+    return (with_repeats(rows, length)
+            .select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), cut("text", "whole", "rest").alias("cut"))
             .select(F.col("id").alias(id_column), "n_bytes", "cut.spans", "cut.kept"))
 
 
