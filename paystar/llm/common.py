@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from paystar.session import checkpoint_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<location>/<name>.parquet``."""
@@ -30,8 +32,16 @@ def saved(frame: DataFrame) -> DataFrame:
     the loss of an executor.  Spark removes them with the last reference to the
     frame where ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    checkpoint_root(spark)
+    # Once the rows are kept, their shuffle files only take up disk.  A frame holds to the setting under which it is made.
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows = frame.select("*")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return rows.checkpoint()
 
 
 def sha256(column: Column) -> Column:
