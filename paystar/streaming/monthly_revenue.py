@@ -24,7 +24,7 @@ from paystar.functions.calendar import month_index
 from paystar.operators.joins import attach
 from paystar.plans.warehouse import upsert
 from paystar.schemas import FACT_TRANSACTIONS
-from paystar.session import scratch_path
+from paystar.session import fit_shuffles, scratch_path
 from paystar.sources.catalog import RANGE_WIDTH, new_database, replace_partitions, replace_table
 from paystar.sources.tables import read_raw_table
 
@@ -56,7 +56,7 @@ def start_monthly_revenue(spark: SparkSession, source: str, dates: DataFrame, da
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        apply_batch(batch, dates, database)
+        apply_batch(fit_shuffles(batch), dates, database)
 
     writer = reader.parquet(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
