@@ -29,8 +29,12 @@ FCT_COLUMNS = [
 
 
 def fct_transactions(stg_fact: DataFrame) -> DataFrame:
-    """Current transactions with row-level net revenue and the fraud flag."""
-    current = current_transactions(stg_fact) if "loaded_at" in stg_fact.columns else stg_fact
+    """Current transactions with row-level net revenue and the fraud flag.
+
+    Whole records are shuffled once as they are: grouped before that, almost
+    none would go and each column would take its load time along.
+    """
+    current = current_transactions(stg_fact.repartition("transaction_id")) if "loaded_at" in stg_fact.columns else stg_fact
     return current.select(
         *[c for c in FCT_COLUMNS[:7]],
         row_net_revenue().alias("net_revenue"),
@@ -142,7 +146,7 @@ def agg_card_metrics(fct: DataFrame, cards: DataFrame) -> DataFrame:
 def build_marts(star: Star) -> dict[str, DataFrame]:
     """All nine marts as lazy DataFrames, by table name."""
     views = staging.staging_views(star)
-    fct = fct_transactions(current_transactions(star.fact))
+    fct = fct_transactions(star.fact)
     merchants = dim_merchant(views["stg_merchants"])
     cards = dim_card(views["stg_cards"])
     return {

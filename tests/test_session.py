@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from paystar.plans import marts
 from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT
 from paystar.streaming import monthly_revenue
 from tests.conftest import data_dir
@@ -28,3 +31,15 @@ def test_streamed_batches_get_more_partitions(spark, many_splits, monkeypatch, t
     query = monthly_revenue.start_monthly_revenue(spark, f"{data_dir('sf0.001')}/fact_transactions[.]parquet", dates, "unused", str(tmp_path))
     query.awaitTermination()
     assert seen == [SHUFFLE_PARTITIONS_PER_SPLIT * many_splits] and many_splits > 1
+
+
+def planned_partitions(frame, capsys) -> set[int]:
+    """Numbers of partitions that the plan's shuffles by key start with."""
+    capsys.readouterr()
+    frame.explain()
+    return {int(number) for number in re.findall(r"hashpartitioning\([^)]*, (\d+)\)", capsys.readouterr().out)}
+
+
+def test_fact_mart_gets_more_partitions(spark, many_splits, capsys):
+    frame = marts.run_fct_transactions_mart(spark, data_dir("sf0.001"))
+    assert planned_partitions(frame, capsys) == {SHUFFLE_PARTITIONS_PER_SPLIT * many_splits}
