@@ -89,7 +89,7 @@ def transactions_enriched(star: Star) -> DataFrame:
     attributes and every transaction stays exactly once.  The customer's full
     name is ``first + ' ' + last`` with NULL parts as empty text.
     """
-    fact = staging.stg_transactions(current_transactions(star.fact))
+    fact = staging.stg_transactions(current_transactions(star.fact.repartition("transaction_id")))
     customers = distinct_rows(star.customers.select("customer_key", "first_name", "last_name"))
     dates = staging.stg_dates(star.dates)
     out = fact

@@ -43,3 +43,9 @@ def planned_partitions(frame, capsys) -> set[int]:
 def test_fact_mart_gets_more_partitions(spark, many_splits, capsys):
     frame = marts.run_fct_transactions_mart(spark, data_dir("sf0.001"))
     assert planned_partitions(frame, capsys) == {SHUFFLE_PARTITIONS_PER_SPLIT * many_splits}
+
+
+def test_enriched_transactions_get_more_partitions(spark, many_splits, capsys):
+    frame = marts.run_transactions_enriched(spark, data_dir("sf0.001"))
+    assert SHUFFLE_PARTITIONS_PER_SPLIT * many_splits in planned_partitions(frame, capsys)
+    assert 8 not in planned_partitions(frame, capsys)
