@@ -25,7 +25,7 @@ from paystar.operators.joins import saved_with_size
 from paystar.plans.sqlparts import CURRENT_FACT_CTE
 from paystar.plans.warehouse import upsert
 from paystar.schemas import FACT_TRANSACTIONS
-from paystar.session import scratch_path
+from paystar.session import fit_shuffles, scratch_path
 from paystar.sources.catalog import RANGE_WIDTH, merge_by_range, new_database, replace_partitions
 from paystar.sources.tables import read_raw_table
 
@@ -81,7 +81,7 @@ def start_card_sessions(spark: SparkSession, source: str, dates: DataFrame, data
     reader = spark.readStream.schema(FACT_TRANSACTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source).writeStream.foreachBatch(lambda batch, _: apply_batch(batch, dates, database, gap_days, range_width))
+    writer = reader.parquet(source).writeStream.foreachBatch(lambda batch, _: apply_batch(fit_shuffles(batch), dates, database, gap_days, range_width))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from paystar.plans import marts
 from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT
-from paystar.streaming import monthly_revenue
+from paystar.streaming import card_sessions, monthly_revenue
 from tests.conftest import data_dir
 
 
@@ -49,3 +49,11 @@ def test_enriched_transactions_get_more_partitions(spark, many_splits, capsys):
     frame = marts.run_transactions_enriched(spark, data_dir("sf0.001"))
     assert SHUFFLE_PARTITIONS_PER_SPLIT * many_splits in planned_partitions(frame, capsys)
     assert 8 not in planned_partitions(frame, capsys)
+
+
+def test_card_session_batches_get_more_partitions(spark, many_splits, monkeypatch, tmp_path):
+    seen = []
+    monkeypatch.setattr(card_sessions, "apply_batch", lambda batch, *_: seen.append(int(batch.sparkSession.conf.get(INITIAL_PARTITIONS))))
+    dates = spark.createDataFrame([], "date_key long")
+    card_sessions.start_card_sessions(spark, f"{data_dir('sf0.001')}/fact_transactions[.]parquet", dates, "unused", str(tmp_path)).awaitTermination()
+    assert seen == [SHUFFLE_PARTITIONS_PER_SPLIT * many_splits]
