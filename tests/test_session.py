@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from paystar.plans import marts
+from paystar.plans import journal, marts
 from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT
 from paystar.streaming import card_sessions, monthly_revenue
 from tests.conftest import data_dir
@@ -57,3 +57,9 @@ def test_card_session_batches_get_more_partitions(spark, many_splits, monkeypatc
     dates = spark.createDataFrame([], "date_key long")
     card_sessions.start_card_sessions(spark, f"{data_dir('sf0.001')}/fact_transactions[.]parquet", dates, "unused", str(tmp_path)).awaitTermination()
     assert seen == [SHUFFLE_PARTITIONS_PER_SPLIT * many_splits]
+
+
+@pytest.mark.parametrize("run", [journal.run_month_end_journal])
+def test_stored_tables_are_merged_in_more_partitions(spark, many_splits, run):
+    run(spark, data_dir("sf0.001"))
+    assert int(spark.conf.get(INITIAL_PARTITIONS)) == SHUFFLE_PARTITIONS_PER_SPLIT * many_splits
