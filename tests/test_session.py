@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from paystar.plans import journal, marts
+from paystar.plans import history, journal, marts
 from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT
 from paystar.streaming import card_sessions, monthly_revenue
 from tests.conftest import data_dir
@@ -59,7 +59,7 @@ def test_card_session_batches_get_more_partitions(spark, many_splits, monkeypatc
     assert seen == [SHUFFLE_PARTITIONS_PER_SPLIT * many_splits]
 
 
-@pytest.mark.parametrize("run", [journal.run_month_end_journal])
+@pytest.mark.parametrize("run", [journal.run_month_end_journal, history.run_transaction_history])
 def test_stored_tables_are_merged_in_more_partitions(spark, many_splits, run):
     run(spark, data_dir("sf0.001"))
     assert int(spark.conf.get(INITIAL_PARTITIONS)) == SHUFFLE_PARTITIONS_PER_SPLIT * many_splits
