@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.calendar import utc_date
 from paystar.functions.money import is_fraud
-from paystar.operators.current import current_transactions
 from paystar.plans.sqlparts import CURRENT_FACT_CTE
 from paystar.sources.catalog import new_database, replace_table
 from paystar.sources.tables import read_raw_table
 
 
-def _history(spans: DataFrame, rows: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
-    """For each value of ``key`` and day in ``rows``, sums over the spans that cover the day.
+def _history(known: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
+    """For each value of ``key`` and day of a current transaction, sums over the records that count on that day.
 
-    A span adds its values on its first day and takes them back after its last,
-    so running totals give the sums and no row meets another one's history.
-    Days are aggregated first: a busy merchant has one row a day.
+    A record adds its values on its first day and takes them back after its
+    last, so running totals give the sums and no row meets another one's
+    history.  Days are aggregated first: a busy merchant has one row a day.
     """
-    values = {name: F.expr(value) for name, value in sums.items()}
-    changes = [spans.select(key, F.expr(day).alias("day"), *((F.lit(sign) * v).alias(name) for name, v in values.items()))
-               for day, sign in [("from_day", 1), ("to_day + 1", -1)]]
-    asked = rows.select(key, "day").distinct().withColumn("asked", F.lit(True))
-    line = changes[0].unionByName(changes[1]).unionByName(asked, allowMissingColumns=True).where(F.col(key).isNotNull())
-    days = line.groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in sums), F.max("asked").alias("asked"))
+    def line(day: str, sign: int | None) -> Column:
+        values = [F.when(F.lit(bool(sign)) & F.col("counts"), F.lit(sign or 0) * F.expr(value)).alias(name) for name, value in sums.items()]
+        return F.struct(F.expr(day).alias("day"), *values, (F.lit(not sign) & F.col("is_current")).alias("asked"))
+
+    lines = known.where(F.col(key).isNotNull()).select(key, "counts", F.inline(F.array(line("from_day", 1), line("to_day + 1", -1), line("day", None))))
+    days = lines.where("counts or asked").groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in sums), F.max("asked").alias("asked"))
     so_far = Window.partitionBy(key).orderBy("day")
     return days.select(key, "day", "asked", *(F.sum(name).over(so_far).alias(name) for name in sums)).where("asked").drop("asked")
 
@@ -41,22 +40,24 @@ def fraud_training_features(records: DataFrame, dates: DataFrame, history_days:
     the one after it was loaded until it is replaced, as far as they follow its
     transaction within ``history_days``.
     """
-    days = dates.select("date_key", "date", F.unix_date("date").alias("day"))
     loaded = F.unix_date(utc_date(F.col("loaded_at")))
-    replaced = F.lead(loaded).over(Window.partitionBy("transaction_id").orderBy("loaded_at"))
-    spans = (records.select("transaction_id", "card_key", "merchant_key", "date_key", "transaction_amount", "fraud_loss", "loaded_at").distinct()
-             .withColumn("loaded", loaded).withColumn("replaced", replaced).join(days.drop("date"), "date_key")
-             .withColumn("from_day", F.greatest("day", "loaded") + 1)
-             .withColumn("to_day", F.least(F.col("day") + history_days, "replaced")).where("from_day <= to_day"))
-    rows = current_transactions(records).join(days, "date_key")
+    in_order = Window.partitionBy("transaction_id").orderBy("loaded_at")
+    # All steps below need the same columns here, so Spark shuffles the records once for all of them.
+    versions = (records.select("transaction_id", "card_key", "merchant_key", "date_key", "transaction_amount", "fraud_loss", "loaded_at")
+                .repartition("transaction_id").distinct()
+                .withColumn("replaced", F.lead(loaded).over(in_order)).withColumn("is_current", F.lead(F.lit(True)).over(in_order).isNull()))
+    known = (versions.join(dates.select("date_key", F.unix_date("date").alias("day")), "date_key")
+             .withColumn("from_day", F.greatest("day", loaded) + 1).withColumn("to_day", F.least(F.col("day") + history_days, "replaced"))
+             .withColumn("counts", F.coalesce(F.expr("from_day <= to_day"), F.lit(False))))
     fraud = "cast(coalesce(fraud_loss > 0, false) as int)"
-    cards = _history(spans, rows, "card_key", {"card_transactions": "1", "card_amount": "transaction_amount", "card_frauds": fraud})
-    merchants = _history(spans, rows, "merchant_key", {"merchant_transactions": "1", "merchant_frauds": fraud})
+    cards = _history(known, "card_key", {"card_transactions": "1", "card_cents": "cast(100 * transaction_amount as bigint)", "card_frauds": fraud})
+    merchants = _history(known, "merchant_key", {"merchant_transactions": "1", "merchant_frauds": fraud})
+    rows = known.where("is_current").select("transaction_id", "card_key", "merchant_key", "day", "transaction_amount", is_fraud().alias("is_fraud"))
     found = rows.join(cards, ["card_key", "day"], "left").join(merchants, ["merchant_key", "day"], "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
-    return found.select("transaction_id", F.col("date").alias("transaction_date"), "transaction_amount", count("card_transactions"),
-                        F.coalesce("card_amount", F.lit(0)).cast("decimal(20,2)").alias("card_amount"), count("card_frauds"),
-                        count("merchant_transactions"), count("merchant_frauds"), is_fraud().alias("is_fraud"))
+    return found.select("transaction_id", F.date_from_unix_date("day").alias("transaction_date"), "transaction_amount", count("card_transactions"),
+                        (F.coalesce("card_cents", F.lit(0)) * F.expr("0.01")).cast("decimal(20,2)").alias("card_amount"), count("card_frauds"),
+                        count("merchant_transactions"), count("merchant_frauds"), "is_fraud")
 
 
 def run_fraud_training_features(spark: SparkSession, location: str, database: str | None = None) -> DataFrame:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from paystar.plans import features
+from paystar.sources.tables import read_raw_table
 from tests.conftest import assert_matches_sql, data_dir
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
 def test_features_match_sql(spark, size):
     assert_matches_sql(features.run_fraud_training_features(spark, data_dir(size)), data_dir(size), features.FRAUD_TRAINING_FEATURES_SQL)
+
+
+def test_records_are_shuffled_once(spark, capsys):
+    records, dates = (read_raw_table(spark, data_dir("sf0.001"), name) for name in ["fact_transactions", "dim_date"])
+    capsys.readouterr()
+    features.fraud_training_features(records, dates).explain()
+    shuffles = [line.split("Exchange ")[1].split(", [plan_id")[0] for line in capsys.readouterr().out.splitlines()
+                if "Exchange hashpartitioning(transaction_id" in line]
+    assert len(shuffles) == 3 and len({re.sub(r"#\d+L?", "", line) for line in shuffles}) == 1
