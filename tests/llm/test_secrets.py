@@ -34,6 +34,15 @@ def test_network_finds_held_out_secrets(spark):
     assert network.scores(secrets.encode_views([])).shape == (0,)
 
 
+def test_every_finding_is_used(spark):
+    draw = random.Random(3)
+    rows = [(next(secrets.candidate_views(f"w{i} {made_up(draw, i % 8 == 0)} end"))[2][0], i % 8 == 0) for i in range(8_000)]
+    network = secrets.train(spark.createDataFrame(rows * 2, "view string, secret boolean"), findings_per_task=3_000)
+    assert network.learned + network.held == len(set(rows)) and network.held > 1_400
+    found = network.scores(secrets.encode_views([view for view, _ in rows])) >= network.threshold
+    assert np.mean(found == np.array([secret for _, secret in rows])) > 0.95
+
+
 def test_documents_and_redaction(spark):
     draw = random.Random(2)
     rows = [(i, f"w{i} password={made_up(draw, True)} and card {made_up(draw, False)}", 0) for i in range(60)]
