@@ -99,7 +99,7 @@ WITH {CURRENT_FACT_CTE},
 rows AS (SELECT card_key, merchant_key, transaction_amount, d."date" AS day FROM cur JOIN dim_date d ON cur.date_key = d.date_key
          WHERE card_key IS NOT NULL),
 marked AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY card_key ORDER BY day) > 3, true) AS starts FROM rows),
-numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY card_key ORDER BY day ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+numbered AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY card_key ORDER BY day, starts DESC ROWS UNBOUNDED PRECEDING) AS session FROM marked)
 SELECT card_key, min(day) AS first_day, max(day) AS last_day, count(*) AS transactions, count(DISTINCT merchant_key) AS merchants,
        sum(transaction_amount) AS total_amount
 FROM numbered GROUP BY card_key, session
