@@ -178,7 +178,9 @@ def train(findings: DataFrame, recall: float = 0.95, rounds: int = 4, findings_p
     if min(sizes.get(label, 0) for label in (True, False)) < 10:
         return None
     total = sum(sizes.values())
-    rows = saved(different.repartition(total // findings_per_task + 1, "view").sortWithinPartitions(F.xxhash64("view"), "view", "secret")
+    # A learner takes its fixed number of steps at least, so there are as many as the findings need, not as many as shuffles have partitions.
+    learners = total // findings_per_task + 1
+    rows = saved(different.repartitionById(learners, F.pmod(F.hash("view"), F.lit(learners))).sortWithinPartitions(F.xxhash64("view"), "view", "secret")
                  .withColumn("held", F.pmod(F.xxhash64(F.lit(5), "view"), F.lit(5)) == 0))
     network = SecretNetwork()
     for _ in range(rounds):

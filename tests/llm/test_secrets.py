@@ -43,6 +43,17 @@ def test_every_finding_is_used(spark):
     assert np.mean(found == np.array([secret for _, secret in rows])) > 0.95
 
 
+def test_learners_do_not_depend_on_shuffle_partitions(spark, monkeypatch):
+    draw = random.Random(4)
+    rows = [(next(secrets.candidate_views(f"w{i} {made_up(draw, i % 2 == 0)} end"))[2][0], i % 2 == 0) for i in range(400)]
+    frame = spark.createDataFrame(rows, "view string, secret boolean")
+    expected = secrets.train(frame, rounds=1)
+    few = type(frame).repartition
+    monkeypatch.setattr(type(frame), "repartition", lambda self, number, *columns: few(self, max(number, 20), *columns))
+    found = secrets.train(frame, rounds=1)
+    assert np.array_equal(found.flat_weights(), expected.flat_weights()) and found.threshold == expected.threshold
+
+
 def test_documents_and_redaction(spark):
     draw = random.Random(2)
     rows = [(i, f"w{i} password={made_up(draw, True)} and card {made_up(draw, False)}", 0) for i in range(60)]
