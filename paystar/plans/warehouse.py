@@ -10,6 +10,7 @@ part-way can simply be run again.  What a job returns is what it stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -169,17 +170,32 @@ def incremental_fact_refresh(spark: SparkSession, location: str, database: str,
     return counts.withColumn("rewritten", _in_months(touched))
 
 
-def upsert(records: DataFrame, table: str, key: str = "transaction_id", range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Merge records into ``table``, which keeps the latest loaded record of each ``key``.
+def upsert(records: DataFrame, table: str, key: str = "transaction_id", range_width: int = RANGE_WIDTH, most_loads: int = 16) -> DataFrame:
+    """Merge records into ``table``, which has the latest loaded record of each ``key``.
 
-    Batches may come in any order and more than once; each reads and rewrites
-    only the key ranges it falls in.  Returns the stored rows of these ranges.
+    Batches may come in any order and more than once.  A batch is stored beside
+    the earlier ones in ``<table>_records``, by key range, and leaves their files
+    alone; ``table`` is a view that takes the latest record of each key.  Once a
+    range holds ``most_loads`` batches, the next one is merged with them into one.  Returns
+    the table's rows in the ranges that the records fall in.
     """
-    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
-        # One exchange serves the merge and leaves few files in each stored range.
-        return current_transactions((new if stored is None else stored.unionByName(new)).repartitionByRange(key), key=key)
-
-    return merge_by_range(records, table, key, merge, range_width)
+    spark, store = records.sparkSession, f"{table}_records"
+    id_range = F.coalesce(F.floor(F.col(key) / range_width), F.lit(-1)).cast("bigint").alias("id_range")
+    stored = spark.table(store).select("id_range", "load").distinct().collect() if spark.catalog.tableExists(store) else []
+    loads = Counter(r.id_range for r in stored)
+    touched = [r.id_range for r in records.select(id_range).distinct().collect()]
+    full = [n for n in touched if loads[n] >= most_loads]
+    rows = records
+    if full:
+        rows = spark.table(store).where(F.col("id_range").isin(full)).select(*records.columns).unionByName(records)
+    # One exchange serves the merge and leaves few files in each stored range.
+    latest = current_transactions(rows.repartitionByRange(key), key=key)
+    load = F.lit(max((r.load for r in stored), default=0) + 1).alias("load")
+    replace_partitions(latest.select("*", id_range, load), store, ["id_range", "load"], within=[r for r in stored if r.id_range in full])
+    values = ", ".join(f"max_by(`{c}`, loaded_at) AS `{c}`" for c in latest.columns if c not in (key, "loaded_at"))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT `{key}`, {values}, max(loaded_at) AS loaded_at, id_range "
+              f"FROM (SELECT /*+ REPARTITION(`{key}`) */ * FROM {store}) GROUP BY `{key}`, id_range")
+    return spark.table(table).where(F.col("id_range").isin(touched))
 
 
 def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFrame]:

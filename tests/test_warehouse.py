@@ -90,6 +90,24 @@ def test_upsert_ignores_order_and_repeats(spark):
     assert forward.count() == raw.select("transaction_id").distinct().count()
 
 
+def test_upsert_leaves_stored_files_alone_until_a_range_is_full(spark):
+    raw = read_raw_table(spark, data_dir("odd"), "fact_transactions")
+    batches = [records for _, records in sorted(warehouse.load_month_batches(raw, months=6).items())]
+    table = f"{new_database(spark)}.transactions"
+
+    def files():
+        return {r[0] for r in spark.table(f"{table}_records").select(F.input_file_name()).distinct().collect()}
+
+    warehouse.upsert(batches[0], table, most_loads=2)
+    first = files()
+    warehouse.upsert(batches[1], table, most_loads=2)
+    assert first < files()
+    expected = rows_of_spark(spark.table(table))
+    warehouse.upsert(batches[0], table, most_loads=2)
+    assert not first & files() and spark.table(f"{table}_records").count() == len(expected)
+    assert_rows_match(rows_of_spark(spark.table(table)), expected)
+
+
 def test_mart_build_withholds_summaries_on_failed_checks(spark):
     database = new_database(spark)
     _, checks = warehouse.mart_build(spark, data_dir("odd"), database)
