@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,21 +93,24 @@ def test_upsert_ignores_order_and_repeats(spark):
 
 
 def test_upsert_leaves_stored_files_alone_until_a_range_is_full(spark):
-    raw = read_raw_table(spark, data_dir("odd"), "fact_transactions")
-    batches = [records for _, records in sorted(warehouse.load_month_batches(raw, months=6).items())]
+    columns = "transaction_id long, loaded_at timestamp, amount int"
+    first = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), i) for i in range(10)], columns)
+    second = spark.createDataFrame([(i, dt.datetime(2024, 2, 1), -i) for i in range(5, 15)], columns)
     table = f"{new_database(spark)}.transactions"
 
     def files():
         return {r[0] for r in spark.table(f"{table}_records").select(F.input_file_name()).distinct().collect()}
 
-    warehouse.upsert(batches[0], table, most_loads=2)
-    first = files()
-    warehouse.upsert(batches[1], table, most_loads=2)
-    assert first < files()
-    expected = rows_of_spark(spark.table(table))
-    warehouse.upsert(batches[0], table, most_loads=2)
-    assert not first & files() and spark.table(f"{table}_records").count() == len(expected)
-    assert_rows_match(rows_of_spark(spark.table(table)), expected)
+    def amounts():
+        return sorted((r.transaction_id, r.amount) for r in spark.table(table).collect())
+
+    warehouse.upsert(first, table, most_loads=2)
+    before = files()
+    warehouse.upsert(second, table, most_loads=2)
+    both, expected = files(), [(i, i if i < 5 else -i) for i in range(15)]
+    assert before < both and amounts() == expected
+    warehouse.upsert(first, table, most_loads=2)
+    assert not both & files() and spark.table(f"{table}_records").count() == 15 and amounts() == expected
 
 
 def test_mart_build_withholds_summaries_on_failed_checks(spark):
