@@ -2,6 +2,7 @@
 
 import random
 
+from paystar.llm import repeated_bytes
 from paystar.llm.repeated_bytes import remove_repeats
 
 
@@ -36,3 +37,11 @@ def test_equals_brute_force(spark):
     found = sorted((r.doc_id, r.n_bytes, len(r.spans), bytes(r.kept)) for r in remove_repeats(frame).collect())
     assert found == brute_force(rows)
     assert remove_repeats(frame.limit(0)).collect() == []
+
+
+def test_both_comparisons_of_runs_free_their_shuffle_files(spark, monkeypatch):
+    kept, saved = [], repeated_bytes.saved
+    monkeypatch.setattr(repeated_bytes, "saved", lambda frame: kept.append(frame.columns) or saved(frame))
+    frame = spark.createDataFrame([(1, "an invented text " * 9), (2, "another invented text " * 9)], "doc_id long, text string")
+    remove_repeats(frame).collect()
+    assert kept == [["id", "mark", "whole"], ["id", "mark", "parts"]]
