@@ -7,7 +7,7 @@ import re
 import pytest
 
 from paystar.plans import history, journal, marts
-from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT
+from paystar.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS_PER_SPLIT, fit_shuffles
 from paystar.streaming import card_sessions, monthly_revenue
 from tests.conftest import data_dir
 
@@ -63,3 +63,19 @@ def test_card_session_batches_get_more_partitions(spark, many_splits, monkeypatc
 def test_stored_tables_are_merged_in_more_partitions(spark, many_splits, run):
     run(spark, data_dir("sf0.001"))
     assert int(spark.conf.get(INITIAL_PARTITIONS)) == SHUFFLE_PARTITIONS_PER_SPLIT * many_splits
+
+
+def test_partitions_follow_the_table_where_spark_merges_none(spark, tmp_path):
+    spark.range(100_000).coalesce(1).write.parquet(str(tmp_path / "numbers"))
+    size = sum(file.stat().st_size for file in (tmp_path / "numbers").glob("*.parquet"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {name: spark.conf.get(name) for name in [*settings, "spark.sql.files.maxPartitionBytes"]}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        numbers = fit_shuffles(spark.read.parquet(str(tmp_path / "numbers")), partition_bytes=size // 40)
+        assert 40 <= numbers.repartitionByRange("id").rdd.getNumPartitions() <= 42
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before["spark.sql.files.maxPartitionBytes"]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
