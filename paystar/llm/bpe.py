@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.llm.common import read_table, saved, sha256, tokenizer_file
+from paystar.llm.common import read_table, saved, sha256, small_batches, tokenizer_file
 
 # The published split pattern of the vocabulary.
 SPLIT = regex.compile(
@@ -69,6 +69,14 @@ class BytePairCodec:
             packed.append(ids)
         return np.frombuffer(b"".join(packed), np.int32)
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text, read one by one: beside the column and its ids, only one text is in memory."""
+        packed, ends = bytearray(), [0]
+        for text in texts:
+            packed += self.encode(text.as_py()).tobytes()
+            ends.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(packed)]))
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
@@ -125,11 +133,9 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = [codec.value.encode(text) for text in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return codec.value.encode_all(texts)
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = small_batches(documents).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     is_long = F.coalesce(F.char_length("text") > chunk_chars, F.lit(False))
     short = rows.where(~is_long).select("id", encoded("text").alias("ids"))
     segments = _segments(rows.where(is_long), chunk_chars, overlap).select("row", "id", "segment", encoded("text").alias("ids"))

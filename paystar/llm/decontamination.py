@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.common import read_table, saved, sha256
+from paystar.llm.common import read_table, saved, sha256, small_batches
 
 # Digits, lower-case letters and everything beyond ASCII, as UTF-8 bytes.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -135,7 +135,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, text_col
     documents, so its index stays small in every task whatever its size.
     """
     sc = documents.sparkSession.sparkContext
-    rows = documents
+    rows = small_batches(documents)
     for number, block in enumerate(_blocks(benchmark.select(F.col("item_id").cast("string"), "text"), block_chars)):
         index = WindowIndex(block, window)
         index.order_by_rarity(_word_counts(documents.select(text_column), sc.broadcast(index)) if index.windows else {})

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystar.llm.bpe import read_ranks
-from paystar.llm.common import read_table, saved, tokenizer_file
+from paystar.llm.common import read_table, saved, small_batches, tokenizer_file
 
 # Runs of letters; a longer run counts as several words, so that no probability underflows.
 WORDS = re.compile(r"[^\W\d_]{1,24}")
@@ -161,7 +161,7 @@ def train(labelled: DataFrame, pieces: list[str], id_column: str = "doc_id", tex
     labelled row the model knows no language.
     """
     spark = labelled.sparkSession
-    rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
+    rows = small_batches(labelled).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).where("lang is not null")
     totals = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not totals:
         return PieceModel(pieces, [])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm.common import read_table, saved, sha256
+from paystar.llm.common import read_table, saved, sha256, small_batches
 
 # Kind, pattern, the group that is measured and its least length; in the order in which spans of one start are listed.
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -227,7 +227,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     secrets to be found, there are two networks, each learning from one half of
     the candidates and judging the other.  A null or empty text has none.
     """
-    scanned = saved(documents.select(F.col(id_column).alias("id"), F.arrow_udf(_scanned, f"struct<known:{SPANS},candidates:{CANDIDATES}>")(text_column).alias("found")).select("id", "found.*"))
+    scanned = saved(small_batches(documents).select(F.col(id_column).alias("id"), F.arrow_udf(_scanned, f"struct<known:{SPANS},candidates:{CANDIDATES}>")(text_column).alias("found")).select("id", "found.*"))
     findings = scanned.select(F.explode("candidates").alias("one")).select(F.explode("one.views").alias("view"), "one.secret")
     half = F.crc32(F.col("view").cast("binary")) % 2
     networks = [train(findings.where(half != own), recall) for own in (0, 1)]

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from paystar.llm.common import read_table, saved
+from paystar.llm.common import read_table, saved, small_batches
 from paystar.llm.components import connected_components
 
 
@@ -107,7 +107,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     fingerprint 0.  Equal fingerprints are one node of the graph, so exact
     copies cost one row each.
     """
-    marked = saved(documents.select(F.col(id_column).alias("id"), fingerprint_column(text_column, shingle).alias("fingerprint")))
+    marked = saved(small_batches(documents).select(F.col(id_column).alias("id"), fingerprint_column(text_column, shingle).alias("fingerprint")))
     values = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("first")))
     reached = connected_components(close_pairs(values, max_bits)).withColumnRenamed("node", "fingerprint")
     named = values.join(reached, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))

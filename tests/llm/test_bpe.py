@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from paystar.llm import bpe
-from paystar.llm.common import tokenizer_file
+from paystar.llm.common import BATCH_BYTES, tokenizer_file
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "\n\n  a", "it's we'll 12½ x²", "日本語 текст \x1c\x1f\x85\xa0 é é", "🙂🙂 a", "a" * 3000,
@@ -50,3 +52,15 @@ def test_chunked_encoding_equals_library(spark, ranks, library, chunk_chars, ove
 
 def test_empty_table(spark, ranks):
     assert bpe.encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks).collect() == []
+
+
+def test_long_texts_are_encoded_in_small_batches(spark, ranks):
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.unset(BATCH_BYTES)
+    texts = spark.range(3_000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2_000).alias("text"))
+    rows_at_once = F.arrow_udf(lambda column: pa.array([len(column)] * len(column)), "long")
+    try:
+        bpe.encode_texts(texts, ranks)
+        assert max(r.rows for r in texts.select(rows_at_once("text").alias("rows")).collect()) < 500  # 10 KB each
+    finally:
+        spark.conf.unset(BATCH_BYTES) if before is None else spark.conf.set(BATCH_BYTES, before)
