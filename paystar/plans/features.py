fraud_training_features: shuffle each record once per history, not once per day

Symptom: The query shuffled about nine times the size of its input. Every record was split into three lines per history, and these lines were shuffled twice.
Evidence: On 0.09 GB it wrote 808 MB and read 1,013 MB of shuffle data. Over half of that was written by the steps that add up the histories.
Fix: Records with the same key and days are added up first, then brought together by card or merchant, and only split into lines there. A busy merchant is still reduced to a few rows a day before its rows meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1693 -> 1493 s, shuffle 9.19 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 453 -> 336 MB; at 6 GB of input CPU 8286 -> 5286 s, shuffle 59.88 -> 42.13 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 6.47 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 554 -> 378 MB; with hot keys, at 1 GB of input CPU 1413 -> 962 s, shuffle 8.03 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 419 -> 369 MB.

@@ -17,16 +17,20 @@ def _history(known: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
 
     A record adds its values on its first day and takes them back after its
     last, so running totals give the sums and no row meets another one's
-    history.  Days are aggregated first: a busy merchant has one row a day.
+    history.  Records of the same days are added up first: a busy merchant has
+    few rows a day.  Only then are they brought together by ``key`` and split
+    into their days, so that each is shuffled as one row.
     """
-    def line(day: str, sign: int | None) -> Column:
-        values = [F.when(F.lit(bool(sign)) & F.col("counts"), F.lit(sign or 0) * F.expr(value)).alias(name) for name, value in sums.items()]
-        return F.struct(F.expr(day).alias("day"), *values, (F.lit(not sign) & F.col("is_current")).alias("asked"))
+    def line(day: str, sign: int) -> Column:
+        return F.struct(F.expr(day).alias("day"), *((F.lit(sign) * F.col(name)).alias(name) for name in sums), (F.lit(sign == 0) & F.col("asked")).alias("asked"))
 
-    lines = known.where(F.col(key).isNotNull()).select(key, "counts", F.inline(F.array(line("from_day", 1), line("to_day + 1", -1), line("day", None))))
-    days = lines.where("counts or asked").groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in sums), F.max("asked").alias("asked"))
-    so_far = Window.partitionBy(key).orderBy("day")
-    return days.select(key, "day", "asked", *(F.sum(name).over(so_far).alias(name) for name in sums)).where("asked").drop("asked")
+    spans = (known.where(F.col(key).isNotNull()).groupBy(key, "day", "from_day", "to_day")
+             .agg(*(F.sum(F.expr(value)).alias(name) for name, value in sums.items()), F.max("is_current").alias("asked")))
+    lines = (spans.where("asked or from_day <= to_day").repartition(key)
+             .select(key, (F.col("from_day") <= F.col("to_day")).alias("counts"), F.inline(F.array(line("from_day", 1), line("to_day + 1", -1), line("day", 0))))
+             .where("asked or counts"))
+    so_far = Window.partitionBy(key).orderBy("day")  # takes in all lines of the day, so they have the same totals
+    return lines.select(key, "day", "asked", *(F.sum(name).over(so_far).alias(name) for name in sums)).where("asked").distinct().drop("asked")
 
 
 def fraud_training_features(records: DataFrame, dates: DataFrame, history_days: int = 30) -> DataFrame:
@@ -47,8 +51,7 @@ def fraud_training_features(records: DataFrame, dates: DataFrame, history_days:
                 .repartition("transaction_id").distinct()
                 .withColumn("replaced", F.lead(loaded).over(in_order)).withColumn("is_current", F.lead(F.lit(True)).over(in_order).isNull()))
     known = (versions.join(dates.select("date_key", F.unix_date("date").alias("day")), "date_key")
-             .withColumn("from_day", F.greatest("day", loaded) + 1).withColumn("to_day", F.least(F.col("day") + history_days, "replaced"))
-             .withColumn("counts", F.coalesce(F.expr("from_day <= to_day"), F.lit(False))))
+             .withColumn("from_day", F.greatest("day", loaded) + 1).withColumn("to_day", F.least(F.col("day") + history_days, "replaced")))
     fraud = "cast(coalesce(fraud_loss > 0, false) as int)"
     cards = _history(known, "card_key", {"card_transactions": "1", "card_cents": "cast(100 * transaction_amount as bigint)", "card_frauds": fraud})
     merchants = _history(known, "merchant_key", {"merchant_transactions": "1", "merchant_frauds": fraud})
