card_activity_sessions: read a batch of records once

Symptom: A batch was read from its source four times, and stored tables were read again only to list their partitions.
Evidence: On 0.09 GB with 3.5 million records the query read 34.4 million rows in files and planned 17 shuffles.
Fix: The batch is saved once, and all later steps use what was saved. Copies and latest records are found in one shuffle instead of two. Written partitions are listed by their folder names, which also helps the other stored tables, and id ranges are looked up only where stored rows may be affected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1141 -> 1242 s, shuffle 8.66 -> 7.52 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 1.69 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 6985 -> 5437 s, shuffle 54.65 -> 47.67 GB, spill 0.00 -> 0.00 GB, read 27.15 -> 10.51 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 1303 -> 973 s, shuffle 7.90 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 1.58 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -183,19 +183,20 @@ def upsert(records: DataFrame, table: str, key: str = "transaction_id", range_wi
     id_range = F.coalesce(F.floor(F.col(key) / range_width), F.lit(-1)).cast("bigint").alias("id_range")
     stored = spark.table(store).select("id_range", "load").distinct().collect() if spark.catalog.tableExists(store) else []
     loads = Counter(r.id_range for r in stored)
-    touched = [r.id_range for r in records.select(id_range).distinct().collect()]
-    full = [n for n in touched if loads[n] >= most_loads]
+    full = [n for n in loads if loads[n] >= most_loads]
+    if full:  # only then do the records have to be read for their ranges
+        full = [r.id_range for r in records.select(id_range).where(id_range.isin(full)).distinct().collect()]
     rows = records
     if full:
         rows = spark.table(store).where(F.col("id_range").isin(full)).select(*records.columns).unionByName(records)
     # One exchange serves the merge and leaves few files in each stored range.
     latest = current_transactions(rows.repartitionByRange(key), key=key)
     load = F.lit(max((r.load for r in stored), default=0) + 1).alias("load")
-    replace_partitions(latest.select("*", id_range, load), store, ["id_range", "load"], within=[r for r in stored if r.id_range in full])
+    written = replace_partitions(latest.select("*", id_range, load), store, ["id_range", "load"], within=[r for r in stored if r.id_range in full])
     values = ", ".join(f"max_by(`{c}`, loaded_at) AS `{c}`" for c in latest.columns if c not in (key, "loaded_at"))
     spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT `{key}`, {values}, max(loaded_at) AS loaded_at, id_range "
               f"FROM (SELECT /*+ REPARTITION(`{key}`) */ * FROM {store}) GROUP BY `{key}`, id_range")
-    return spark.table(table).where(F.col("id_range").isin(touched))
+    return spark.table(table).where(F.col("id_range").isin([r.id_range for r in written]))
 
 
 def load_month_batches(raw_fact: DataFrame, months: int = 3) -> dict[str, DataFrame]:

@@ -56,6 +56,13 @@ def _folder_name(row: Row) -> str:
     return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in row.asDict().items())
 
 
+def _partitions(written: DataFrame, partition_by: Sequence[str]) -> list[Row]:
+    """The partitions that a table's files are in, by the names of their folders: no row is read."""
+    folders = {tuple(path.split("/")[-1 - len(partition_by):-1]) for path in written.inputFiles()}
+    value = lambda name: None if name.endswith("=__HIVE_DEFAULT_PARTITION__") else int(name.split("=")[1])
+    return [Row(*partition_by)(*map(value, folder)) for folder in folders]
+
+
 def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], within: Sequence[Row] = ()) -> list[Row]:
     """Replaces the partitions of ``table`` that ``df`` has rows of, and returns them.
 
@@ -70,7 +77,7 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], w
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
         keys = ", ".join(f"`{c}`" for c in partition_by)
         spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{folder}'")
-    written = spark.read.schema(df.schema).parquet(folder).select(*partition_by).distinct().collect()
+    written = _partitions(spark.read.schema(df.schema).parquet(folder), partition_by)
     known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     added = [r for r in written if _folder_name(r) not in known]
     if added:
@@ -85,21 +92,24 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str], w
 
 
 def merge_by_range(records: DataFrame, table: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-                   range_width: int = RANGE_WIDTH) -> DataFrame:
+                   range_width: int = RANGE_WIDTH, ranges: Sequence[Row] | None = None) -> DataFrame:
     """Merges ``records`` into ``table``, which is partitioned by ranges of the whole-number column ``key``.
 
     ``merge`` gets the stored rows of the ranges that the records fall in (None
     at first) and the records, and returns these ranges' new rows.  Other ranges
     are neither read nor written; only the list of ranges reaches the driver.
-    Returns the new rows as stored, with their column ``id_range``.
+    A caller that has the list already can give it as ``ranges``, rows with the
+    column ``id_range``.  Returns the new rows as stored, with that column.
 
     If ``merge`` gives the same rows when it gets records again, so does a
     rerun after a stop.  Every call for a table needs the same ``range_width``.
     """
     spark = records.sparkSession
     id_range = F.coalesce(F.floor(F.col(key) / range_width), F.lit(-1)).cast("bigint").alias("id_range")
-    ranges = records.select(id_range).distinct().collect()
-    touched = F.col("id_range").isin([r.id_range for r in ranges])
-    stored = spark.table(table).where(touched).drop("id_range") if spark.catalog.tableExists(table) else None
-    replace_partitions(merge(stored, records).select("*", id_range), table, ["id_range"], within=ranges)
-    return spark.table(table).where(touched)
+    exists = spark.catalog.tableExists(table)
+    if ranges is None:
+        ranges = records.select(id_range).distinct().collect() if exists else []
+    touched = lambda rows: F.col("id_range").isin([r.id_range for r in rows])
+    stored = spark.table(table).where(touched(ranges)).drop("id_range") if exists else None
+    written = replace_partitions(merge(stored, records).select("*", id_range), table, ["id_range"], within=ranges)
+    return spark.table(table).where(touched(written))

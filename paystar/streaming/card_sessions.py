@@ -62,17 +62,20 @@ def apply_batch(records: DataFrame, dates: DataFrame, database: str, gap_days: i
     else:
         versions = new
     latest = F.max("loaded_at").over(Window.partitionBy("transaction_id")).alias("latest")
-    changed, _ = saved_with_size(versions.distinct().select("*", latest).where("card_key is not null"))
+    # Saved once for all steps below; both the distinct records and the latest ones are found in one shuffle.
+    saved, _ = saved_with_size(versions.repartition("transaction_id").distinct().select("*", latest))
+    changed = saved.where("card_key is not null")
 
     def merge(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
         now = changed.where("loaded_at = latest and date is not null").drop("latest")
         kept = now if stored is None else stored.join(changed.select("transaction_id").distinct(), "transaction_id", "left_anti").unionByName(now)
         return kept.repartitionByRange("card_key")
 
-    touched = merge_by_range(changed, uses, "card_key", merge, range_width)
     places = changed.select(F.floor(F.col("card_key") / range_width).cast("bigint").alias("id_range")).distinct().collect()
+    touched = merge_by_range(changed, uses, "card_key", merge, range_width, places)
     replace_partitions(sessions(touched, gap_days), f"{database}.card_sessions", ["id_range"], within=places)
-    upsert(new, known, range_width=range_width)
+    # Earlier places that are among the saved records are of the same transactions, of which the latest is stored.
+    upsert(saved.select(*columns), known, range_width=range_width)
 
 
 def start_card_sessions(spark: SparkSession, source: str, dates: DataFrame, database: str, checkpoint: str,

@@ -45,3 +45,22 @@ def test_corrections_join_split_and_empty_sessions(spark):
             cs.apply_batch(spark.createDataFrame(batch, FACT_TRANSACTIONS), dates, database, range_width=10)
         found = spark.table(f"{database}.card_sessions").orderBy("card_key", "first_day").collect()
         assert [(r.card_key, r.first_day.day, r.last_day.day) for r in found] == expected
+
+
+def test_first_batch_is_read_once(spark):
+    # Made-up records: a copy, a correction and one without a card.
+    one = Decimal("1.00")
+    changes = [(1, 7, 1, 0), (1, 7, 1, 0), (2, 7, 3, 1), (2, 7, 9, 2), (3, None, 4, 3)]
+    rows = [(t, 1, card, 5, 1, 1, day, one, one, one, one, None, False, dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)) for t, card, day, hour in changes]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    records = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), FACT_TRANSACTIONS)
+    dates = spark.createDataFrame([(i, dt.date(2024, 1, i)) for i in range(1, 31)], "date_key long, date date")
+    database = new_database(spark)
+    cs.apply_batch(records, dates, database)
+    assert read.value == len(rows)
+    assert sorted((r.card_key, r.first_day.day) for r in spark.table(f"{database}.card_sessions").collect()) == [(7, 1), (7, 9)]
