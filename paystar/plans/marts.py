incremental_fact_refresh: find months and new rows in fewer passes

Symptom: Each refresh read its records up to six times, and the new fact rows were worked out twice and joined with themselves.
Evidence: On 0.09 GB with 3.5 million records the query read 68.3 million rows, planned 28 shuffles and wrote 764 MB of shuffle data.
Fix: The fact mart now keeps the load time in the same pass, so the join is gone. The first refresh reads its records once. Later ones save the ids and months of the records and use these to find what to rewrite.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1197 -> 687 s, shuffle 7.99 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 2.97 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 839 -> 369 MB; at 6 GB of input CPU 5490 -> 2937 s, shuffle 49.36 -> 30.87 GB, spill 0.00 -> 0.00 GB, read 37.38 -> 18.38 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 1711 -> 503 MB; with hot keys, at 1 GB of input CPU 1096 -> 682 s, shuffle 7.93 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 2.94 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -9,6 +9,8 @@ key and a hot merchant is collapsed by the partial aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ FCT_COLUMNS = [
 ]
 
 
-def fct_transactions(stg_fact: DataFrame) -> DataFrame:
-    """Current transactions with row-level net revenue and the fraud flag.
+def fct_transactions(stg_fact: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Current transactions with row-level net revenue and the fraud flag, and
+    the columns ``also`` of their records.
 
     Whole records are shuffled once as they are: grouped before that, almost
     none would go and each column would take its load time along.
@@ -40,6 +43,7 @@ def fct_transactions(stg_fact: DataFrame) -> DataFrame:
         row_net_revenue().alias("net_revenue"),
         is_fraud().alias("is_fraud"),
         *FCT_COLUMNS[9:],
+        *also,
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.calendar import MICROS_PER_DAY
 from paystar.operators.current import current_transactions
-from paystar.operators.joins import restrict_to
+from paystar.operators.joins import restrict_to, saved_with_size
 from paystar.plans import audits
 from paystar.plans import marts as mart_models
 from paystar.plans import staging
@@ -135,26 +135,28 @@ def refresh_fact(records: DataFrame, dates: DataFrame, database: str, range_widt
     mart, lookup = f"{database}.fct_transactions", f"{database}.fct_transaction_months"
 
     def fact_rows(of: DataFrame) -> DataFrame:
-        current = current_transactions(of)
-        fct = mart_models.fct_transactions(current).join(current.select("transaction_id", "loaded_at"), "transaction_id")
-        return with_transaction_month(fct, dates)
-
-    ids = records.select("transaction_id").distinct()
-    months = with_transaction_month(records, dates).select(*MONTH)
-    if spark.catalog.tableExists(mart):
-        in_range = F.floor(F.col("transaction_id") / range_width).cast("bigint")
-        ranges = [r.id_range for r in ids.select(in_range.alias("id_range")).distinct().collect()]
-        earlier = spark.table(lookup).where(F.col("id_range").isin(ranges))
-        months = months.unionByName(restrict_to(earlier, ids, "transaction_id").select(*MONTH))
-        touched = months.distinct().collect()
-        stored = spark.table(mart).where(_in_months(touched)).select(*records.columns)
-        rows = fact_rows(stored.unionByName(records))
-    else:
-        touched, rows = [], fact_rows(records)
-    written = replace_partitions(_balanced(rows), mart, MONTH, within=touched)
-    moved = restrict_to(spark.table(mart).where(_in_months(written)), ids, "transaction_id").select("transaction_id", *MONTH)
-    merge_by_range(moved, lookup, "transaction_id", lambda old, new: new if old is None else old.join(new, "transaction_id", "left_anti").unionByName(new),
-                   range_width)
+        return with_transaction_month(mart_models.fct_transactions(of, also=["loaded_at"]), dates)
+
+    def in_mart(months: list[Row]) -> DataFrame:
+        return spark.table(mart).where(_in_months(months)).select("transaction_id", *MONTH)
+
+    if not spark.catalog.tableExists(mart):
+        written = replace_partitions(_balanced(fact_rows(records)), mart, MONTH)
+        merge_by_range(in_mart(written), lookup, "transaction_id", lambda _, new: new, range_width)
+        return written
+    # Ids and months are all that the steps below need of the records, except for the new rows themselves.
+    loaded, _ = saved_with_size(with_transaction_month(records, dates).select("transaction_id", *MONTH))
+    id_range = F.floor(F.col("transaction_id") / range_width).cast("bigint").alias("id_range")
+    ranges = loaded.select(id_range).distinct().collect()
+    touched_ranges = [r.id_range for r in ranges]
+    earlier = spark.table(lookup).where(F.col("id_range").isin(touched_ranges))
+    touched = loaded.select(*MONTH).unionByName(restrict_to(earlier, loaded, "transaction_id").select(*MONTH)).distinct().collect()
+    stored = spark.table(mart).where(_in_months(touched)).select(*records.columns)
+    written = replace_partitions(_balanced(fact_rows(stored.unionByName(records))), mart, MONTH, within=touched)
+    # Every loaded transaction is in one of the months just written; the others there keep the month they had.
+    # Stored ids take little room in their files but much in memory, so they are sorted and not broadcast.
+    merge_by_range(in_mart(written).where(id_range.isin(touched_ranges)), lookup, "transaction_id",
+                   lambda old, new: old.join(new.hint("merge"), "transaction_id", "left_anti").unionByName(new), range_width, ranges)
     return written
 
 

@@ -180,3 +180,21 @@ def test_summaries_and_role_datasets_are_stored(spark):
         board = reports.run_role_kpi_board(spark, location, database)
     assert spark.table(f"{database}.agg_merchant_metrics").count() == summary.count() > 0
     assert board.count() == 7 and len([f for f in board.inputFiles() if "/role=Germany/" in f]) == 1
+
+
+def test_fact_refresh_reads_the_records_seldom(spark):
+    star = read_star(spark, data_dir("sf0.001"))
+    rows = star.fact.collect()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    records = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), star.fact.schema)
+    database = new_database(spark)
+    warehouse.refresh_fact(records, star.dates, database)
+    assert read.value == len(rows)
+    warehouse.refresh_fact(records, star.dates, database)
+    assert read.value == 3 * len(rows)
+    assert spark.table(f"{database}.fct_transactions").count() == star.fact.select("transaction_id").distinct().count()
